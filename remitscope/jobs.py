@@ -508,3 +508,27 @@ def approx_spread_quantiles(spark, tables_dir):
 
 def approx_keys_per_run(spark, tables_dir):
     return analytics.approx_keys_per_run(_quotes(_t(spark, tables_dir)))
+
+
+# Streams -------------------------------------------------------------------------------
+
+
+def incremental_capture_ingest(spark, tables_dir):
+    """Stream the stored pages into a run-partitioned quote table and return it when caught up."""
+    from remitscope.streaming import captures as capture_stream
+    from remitscope.sources.tables import table_path
+
+    state = fresh_dir(spark, "incremental_capture_ingest")
+    capture_stream.ingest_captures(spark, table_path(tables_dir, "page_captures"), state)
+    return capture_stream.current_quotes(spark, state)
+
+
+def incremental_quote_comparison(spark, tables_dir):
+    """Stream the quote snapshots into the run-partitioned priced table and return it when caught up."""
+    from remitscope.streaming import pricing
+    from remitscope.sources.tables import table_path
+
+    state = fresh_dir(spark, "incremental_quote_comparison")
+    pricing.price_stream(spark, table_path(tables_dir, "quote_snapshots"), state)
+    return pricing.current_priced(spark, state)
+

@@ -19,8 +19,13 @@ KEY = ("run_id", "country_send", "country_receive", "ticket_size")
 
 
 def distinct_quotes(snapshots: DataFrame) -> DataFrame:
-    """One row per ``seq``: rows equal in ``seq`` are copies of one loaded file row."""
-    return snapshots.dropDuplicates(["seq"])
+    """One row per ``seq``: rows equal in ``seq`` are copies of one loaded file row.
+
+    Because repeats are whole-row copies, a plain ``distinct`` is exact; it runs
+    as a hash aggregate with a map-side partial step, so a file loaded twice is
+    collapsed before the shuffle.
+    """
+    return snapshots.distinct()
 
 
 def filter_receiver(quotes: DataFrame, receiver: str) -> DataFrame:
@@ -108,12 +113,17 @@ PRICED_COLUMNS = (
 
 
 def price_quotes(snapshots: DataFrame, anchor: str = settings.ANCHOR) -> DataFrame:
-    """Raw snapshots to priced quotes: parse, amount received, spread against the anchor."""
+    """Raw snapshots to priced quotes: parse, amount received, spread against the anchor.
+
+    The anchor side is aggregated from the raw rows: ``min`` and ``min_by`` are
+    unchanged by repeated copies, so only the quote side pays for de-duplication.
+    """
     parsed = parse_amounts(distinct_quotes(snapshots)).withColumn(
         "timestamp", parse_local_timestamp("timestamp")
     )
-    priced = with_spread(attach_anchor(with_amount_received(parsed), anchor), anchor)
-    return priced.select(*PRICED_COLUMNS)
+    anchors = anchor_rates(parse_amounts(snapshots), anchor)
+    anchored = with_amount_received(parsed).join(anchors, on=list(KEY), how="left")
+    return with_spread(anchored, anchor).select(*PRICED_COLUMNS)
 
 
 def union_quotes(*frames: DataFrame) -> DataFrame:
