@@ -86,15 +86,16 @@ def best_country_match(names: DataFrame, countries: DataFrame, name_col: str = "
 
     Score is ``round_half_even(200 * LCS / (len(a) + len(b)))`` of the normalised
     strings; the highest wins, ties to the lowest ord, with no cutoff.  The
-    candidate list is the fixed country table as one array attached to each
-    name, so scoring runs inside one expression per name.
+    candidate list is the fixed country table folded into one array by a scalar
+    subquery, evaluated once and handed to every task, so each name is scored
+    inside one expression and no join or pair of rows is ever formed.
     """
     cands = countries.select(
-        F.collect_list(F.struct(F.col("ord"), F.col("iso2"), normalise_name("name").alias("norm"))).alias("cands")
-    )
+        F.collect_list(F.struct(F.col("ord"), F.col("iso2"), normalise_name("name").alias("norm")))
+    ).scalar()
     distinct = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    keyed = distinct.withColumn("a", normalise_name("name")).withColumn("_one", F.lit(1))
-    scored = keyed.join(F.broadcast(cands.withColumn("_one", F.lit(1))), "_one").withColumn(
+    keyed = distinct.withColumn("a", normalise_name("name"))
+    scored = keyed.withColumn("cands", cands).withColumn(
         "best",
         F.expr(
             "array_max(transform(cands, c -> named_struct("
