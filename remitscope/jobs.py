@@ -30,8 +30,9 @@ def _t(spark, tables_dir) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def _quotes(t: Tables) -> DataFrame:
-    return quotes.distinct_quotes(t.quote_snapshots)
+def _quotes(t: Tables, *columns: str) -> DataFrame:
+    """Distinct quotes, narrowed to ``columns`` (plus seq) when given."""
+    return quotes.distinct_quotes(t.quote_snapshots, columns or None)
 
 
 def _priced(t: Tables) -> DataFrame:
@@ -60,12 +61,19 @@ def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str
 
 
 def filter_receiver(spark, tables_dir, receiver: str = "INR"):
-    q = quotes.filter_receiver(_quotes(_t(spark, tables_dir)), receiver)
+    q = quotes.filter_receiver(
+        _quotes(_t(spark, tables_dir), "run_id", "country_send", "country_receive", "company_name", "ticket_size"),
+        receiver,
+    )
     return q.select("seq", "run_id", "country_send", "company_name", "ticket_size")
 
 
 def filter_sender_ticket(spark, tables_dir, sender: str = "USD", ticket: float = 1000.0):
-    q = quotes.filter_sender_ticket(_quotes(_t(spark, tables_dir)), sender, ticket)
+    q = quotes.filter_sender_ticket(
+        _quotes(_t(spark, tables_dir), "run_id", "country_send", "country_receive", "company_name", "ticket_size"),
+        sender,
+        ticket,
+    )
     return q.select("seq", "run_id", "country_receive", "company_name", "ticket_size")
 
 
@@ -104,11 +112,11 @@ def quote_comparison(spark, tables_dir):
 
 
 def sort_quotes(spark, tables_dir):
-    return quotes.sort_quotes(_quotes(_t(spark, tables_dir))).select("seq", "country_receive", "country_send", "rank")
+    return quotes.sort_quotes(_quotes(_t(spark, tables_dir), "country_receive", "country_send")).select("seq", "country_receive", "country_send", "rank")
 
 
 def quotes_preview(spark, tables_dir):
-    return quotes.quotes_preview(_quotes(_t(spark, tables_dir)))
+    return quotes.quotes_preview(_quotes(_t(spark, tables_dir), "company_name"))
 
 
 def append_run_trailer(spark, tables_dir):
@@ -491,7 +499,9 @@ def quote_quality_flags(spark, tables_dir):
 
 
 def provider_coverage(spark, tables_dir):
-    return analytics.provider_coverage(_quotes(_t(spark, tables_dir)))
+    return analytics.provider_coverage(
+        _quotes(_t(spark, tables_dir), "run_id", "company_name", "country_send", "country_receive", "ticket_size", "fx_rate_3")
+    )
 
 
 def weekly_spread_summary(spark, tables_dir):
@@ -507,7 +517,9 @@ def approx_spread_quantiles(spark, tables_dir):
 
 
 def approx_keys_per_run(spark, tables_dir):
-    return analytics.approx_keys_per_run(_quotes(_t(spark, tables_dir)))
+    return analytics.approx_keys_per_run(
+        _quotes(_t(spark, tables_dir), "run_id", "company_name", "country_send", "country_receive", "ticket_size")
+    )
 
 
 # Streams -------------------------------------------------------------------------------

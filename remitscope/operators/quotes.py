@@ -18,13 +18,17 @@ from remitscope.schemas import RAW_QUOTE_COLUMNS
 KEY = ("run_id", "country_send", "country_receive", "ticket_size")
 
 
-def distinct_quotes(snapshots: DataFrame) -> DataFrame:
+def distinct_quotes(snapshots: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``seq``: rows equal in ``seq`` are copies of one loaded file row.
 
-    Because repeats are whole-row copies, a plain ``distinct`` is exact; it runs
-    as a hash aggregate with a map-side partial step, so a file loaded twice is
-    collapsed before the shuffle.
+    Because repeats are whole-row copies, ``distinct`` over any projection that
+    keeps ``seq`` is exact; it runs as a hash aggregate with a map-side partial
+    step, so a file loaded twice collapses before the shuffle.  Pass the
+    columns a job needs so only those are read and shuffled.
     """
+    if columns is not None:
+        wanted = ["seq", *[c for c in columns if c != "seq"]]
+        snapshots = snapshots.select(*wanted)
     return snapshots.distinct()
 
 

@@ -48,7 +48,8 @@ def weekly_comparison_run(spark: SparkSession, tables: Tables, out_dir: str, run
     scraped = spark.read.schema(quotes.schema).parquet(f"{out_dir}/quotes")
 
     anchors = distinct_quotes(
-        tables.quote_snapshots.where(this_run & (F.col("company_name") == F.lit(settings.ANCHOR)))
+        tables.quote_snapshots.where(this_run & (F.col("company_name") == F.lit(settings.ANCHOR))),
+        scraped.drop("row_no").columns,
     ).select(*scraped.drop("row_no").columns)
     raw = scraped.drop("row_no").unionByName(anchors)
     priced = price_quotes(raw)
