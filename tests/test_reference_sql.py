@@ -23,15 +23,17 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-@pytest.fixture(scope="module")
-def con(medium_dir):
-    c = duck(medium_dir)
-    yield c
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, tables_root):
+    folder = f"{tables_root}/{request.param}"
+    c = duck(folder)
+    yield folder, c
     c.close()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, medium_dir, con, name):
+def test_job_matches_reference_sql(spark, tables, name):
+    folder, con = tables
     expected = con.execute(SQL[name]).df()
-    actual = getattr(jobs, name)(spark, medium_dir).toPandas()
+    actual = getattr(jobs, name)(spark, folder).toPandas()
     assert_same_rows(actual, expected)
