@@ -380,26 +380,35 @@ def stamp_metadata(spark, tables_dir):
     return both.join(caps, "seq").select("seq", "company_name", "requested_ticket", "ticket_size", "timestamp")
 
 
-def _store_raw_quotes(spark, job, quotes_df, rejects_df):
-    out = fresh_dir(spark, job)
+def _store_raw_quotes(spark, out, quotes_df, rejects_df):
+    """Store the rejects table and one CSV snapshot per run and provider; return the quotes.
+
+    Both read the stored parse, so returning the quotes recomputes only Spark
+    expressions over it, never the page parser.
+    """
     sinks.write_partitioned(rejects_df, f"{out}/rejects", ["run_id", "company_name"])
-    sinks.write_partitioned(quotes_df, f"{out}/quotes", ["run_id", "company_name"])
-    stored = spark.read.schema(quotes_df.schema).parquet(f"{out}/quotes").select(*quotes_df.columns)
-    snapshot = stored.select(*[c for c in RAW_COLUMNS])
-    sinks.write_quote_csv(snapshot, f"{out}/snapshots")
-    return stored
+    sinks.write_quote_csv(quotes_df.select(*RAW_COLUMNS), f"{out}/snapshots")
+    return quotes_df
+
+
+def _provider_pages(spark, tables_dir, provider, job):
+    out = fresh_dir(spark, job)
+    caps = _t(spark, tables_dir).page_captures.where(F.col("company_name") == provider)
+    return out, page_quotes.parse_once(spark, caps, f"{out}/parsed")
 
 
 def labelled_page_quotes(spark, tables_dir):
     """Label/value pages to raw quotes; rejects and per-run snapshots are stored alongside."""
-    q, r = page_quotes.labelled_page_quotes(_t(spark, tables_dir).page_captures)
-    return _store_raw_quotes(spark, "labelled_page_quotes", q, r)
+    out, parsed = _provider_pages(spark, tables_dir, settings.LABELLED_PROVIDER, "labelled_page_quotes")
+    q, r = page_quotes.labelled_from_parsed(parsed)
+    return _store_raw_quotes(spark, out, q, r)
 
 
 def routed_page_quotes(spark, tables_dir):
     """Summary and form pages to raw quotes; rejects and per-run snapshots are stored alongside."""
-    q, r = page_quotes.routed_page_quotes(_t(spark, tables_dir).page_captures)
-    return _store_raw_quotes(spark, "routed_page_quotes", q, r)
+    out, parsed = _provider_pages(spark, tables_dir, settings.ROUTED_PROVIDER, "routed_page_quotes")
+    q, r = page_quotes.routed_from_parsed(parsed)
+    return _store_raw_quotes(spark, out, q, r)
 
 
 def union_quotes(spark, tables_dir):

@@ -35,6 +35,20 @@ def scan_captures(captures: DataFrame) -> DataFrame:
     )
 
 
+def spread_pages(captures: DataFrame) -> DataFrame:
+    """Spread pages over the cluster's cores before parsing, only when the scan is under-split.
+
+    Parsing costs milliseconds of Python per page, far more than moving the
+    page once, so a scan with fewer tasks than cores (a single large row group,
+    one file) is dealt out round-robin.  A well-split scan is returned as is
+    and pays no shuffle.
+    """
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    if captures.rdd.getNumPartitions() < cores:
+        return captures.repartition(cores)
+    return captures
+
+
 def parse_captures(captures: DataFrame) -> DataFrame:
     """Capture metadata plus the extracted quote parts; the page text itself is dropped."""
     parts = page_parts(F.col("html"))

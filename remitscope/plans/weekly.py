@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitscope import settings
 from remitscope.operators.quotes import distinct_quotes, price_quotes
-from remitscope.plans.page_quotes import page_quotes
+from remitscope.plans.page_quotes import parse_once, quotes_from_parsed
 from remitscope.plans.report import corridor_report, store_report
 from remitscope.plans.requests import plan_country_requests, plan_currency_requests
 from remitscope.sources.sinks import write_partitioned
@@ -42,7 +42,9 @@ def weekly_comparison_run(spark: SparkSession, tables: Tables, out_dir: str, run
     country_plan = plan_country_requests(tables.corridor_rows, tables.countries_ref, tables.iso_currency)
     country_plan.write.mode("overwrite").parquet(f"{out_dir}/requests_country")
 
-    quotes, rejects = page_quotes(captures.where(this_run))
+    known = F.col("company_name").isin(settings.LABELLED_PROVIDER, settings.ROUTED_PROVIDER)
+    parsed = parse_once(spark, captures.where(this_run & known), f"{out_dir}/parsed")
+    quotes, rejects = quotes_from_parsed(parsed)
     write_partitioned(quotes, f"{out_dir}/quotes", ["run_id", "company_name"])
     write_partitioned(rejects, f"{out_dir}/rejects", ["run_id", "company_name"])
     scraped = spark.read.schema(quotes.schema).parquet(f"{out_dir}/quotes")

@@ -17,6 +17,7 @@ from remitscope.operators.pages import (
     RAW_QUOTE_OUTPUT,
     labelled_quotes,
     parse_captures,
+    spread_pages,
     routed_quotes,
     run_first_capture,
 )
@@ -53,7 +54,7 @@ def capture_outcomes(parsed: DataFrame) -> DataFrame:
 def capture_ingest_handler(state_dir: str) -> RunRecompute:
     return RunRecompute(
         state_dir=state_dir,
-        prepare=parse_captures,
+        prepare=lambda batch: parse_captures(spread_pages(batch)),
         recompute=lambda landed: {OUTCOMES: capture_outcomes(landed)},
         partition_by={OUTCOMES: ["run_id", "company_name"]},
     )
