@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("remitscope.operators", "remitscope.plans")
+_PACKAGES = ("remitscope.operators", "remitscope.plans", "remitscope.sources")
 
 
 def reference_sql() -> dict[str, str]:
