@@ -105,22 +105,23 @@ def pair_labels(tokens: str | Column = "tokens", labels=settings.PAGE_LABELS) ->
 
     Every label occurrence pairs with the next token, or '' when that is a label
     or the end; tokens that are neither labels nor taken values are extras.
-    Indexed ``transform`` stands in for ``lag``/``lead`` within one page.
+    The token array zipped with its copies shifted by one stands in for
+    ``lead``/``lag`` within one page, so the tokens are built a fixed number of
+    times per page rather than once per token.
     """
     toks = F.col(tokens) if isinstance(tokens, str) else tokens
     known = F.array(*[F.lit(x) for x in labels])
     n = F.size(toks)
-
-    def is_label(i):
-        return F.array_contains(known, F.get(toks, i))
-
+    none = F.array(F.lit(None).cast("string"))
+    following = F.slice(F.concat(toks, none), 2, n)
+    preceding = F.slice(F.concat(none, toks), 1, n)
     marked = F.transform(
-        toks,
-        lambda t, i: F.struct(
-            t.alias("t"),
-            F.array_contains(known, t).alias("label"),
-            F.when(i + 1 < n, F.get(toks, i + 1)).alias("next"),
-            F.when(i > 0, is_label(i - 1)).otherwise(F.lit(False)).alias("after_label"),
+        F.arrays_zip(toks.alias("t"), following.alias("next"), preceding.alias("prev")),
+        lambda z: F.struct(
+            z["t"].alias("t"),
+            F.array_contains(known, z["t"]).alias("label"),
+            z["next"].alias("next"),
+            F.coalesce(F.array_contains(known, z["prev"]), F.lit(False)).alias("after_label"),
         ),
     )
     pairs = F.transform(
