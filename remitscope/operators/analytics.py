@@ -14,6 +14,7 @@ from remitscope import settings
 from remitscope.functions.amounts import parse_amount
 from remitscope.functions.text import strip_whitespace
 from remitscope.functions.timestamps import run_date
+from remitscope.operators.sizing import broadcast_if_small
 
 QUOTE_KEY = ["run_id", "country_send", "country_receive", "ticket_size"]
 
@@ -69,7 +70,7 @@ def quote_quality_flags(priced: DataFrame, grid: DataFrame) -> DataFrame:
     """Doubtful-quote flags: fee above ticket, unrequested ticket, unreadable values, off-week time.
 
     ``grid`` supplies the configured (pair, ticket) values: the fixed corridor
-    table, broadcast.
+    table, broadcast when small.
     """
     configured = (
         grid.where(F.col("ticket_size").isNotNull())
@@ -77,7 +78,7 @@ def quote_quality_flags(priced: DataFrame, grid: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_configured", F.lit(True))
     )
-    joined = priced.join(F.broadcast(configured), ["country_send", "country_receive", "ticket_size"], "left")
+    joined = priced.join(broadcast_if_small(configured), ["country_send", "country_receive", "ticket_size"], "left")
     day = F.to_date(F.col("timestamp"))
     start = run_date("run_id")
     return joined.select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.text import normalise_name, similarity_score_sql
+from remitscope.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, require_small
 
 
 def country_name_index(countries: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def _first_country_by_name(countries: DataFrame) -> DataFrame:
 
 def _resolve_ends(corridors: DataFrame, lookup: DataFrame, key_of, value: str) -> DataFrame:
     """Left-join ``lookup(key, value)`` onto both corridor ends; adds send_/receive_<value>."""
-    small = F.broadcast(lookup.select("key", value))
+    small = broadcast_if_small(lookup.select("key", value))
     out = corridors
     for end in ("send", "receive"):
         side = small.select(F.col("key").alias(f"_{end}_key"), F.col(value).alias(f"{end}_{value}"))
@@ -67,7 +68,7 @@ def currency_by_numeric(
     Countries whose currency is shared (its number belongs to no country) resolve to null.
     """
     by_number = _first_country_by_name(countries).join(
-        F.broadcast(currencies.select(F.col("numeric"), F.col("code"))), "numeric", "left"
+        broadcast_if_small(currencies.select(F.col("numeric"), F.col("code"))), "numeric", "left"
     )
     numeric = _resolve_ends(corridors, by_number.select(F.col("name_key").alias("key"), "code"), F.lower, "code")
     manual = _resolve_ends(
@@ -90,7 +91,7 @@ def best_country_match(names: DataFrame, countries: DataFrame, name_col: str = "
     subquery, evaluated once and handed to every task, so each name is scored
     inside one expression and no join or pair of rows is ever formed.
     """
-    cands = countries.select(
+    cands = require_small(countries, "the country table").select(
         F.collect_list(F.struct(F.col("ord"), F.col("iso2"), normalise_name("name").alias("norm")))
     ).scalar()
     distinct = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
@@ -115,8 +116,10 @@ def fuzzy_country(corridors: DataFrame, countries: DataFrame) -> DataFrame:
     names = corridors.select(F.col("send_name").alias("name")).unionByName(
         corridors.select(F.col("receive_name").alias("name"))
     )
-    # Bounded by the fixed corridor workbook's distinct names.
-    matches = F.broadcast(best_country_match(names, countries))
+    # At most two names per corridor row.
+    matches = broadcast_if_small(
+        best_country_match(names, countries), MAX_BROADCAST_ROWS // 2, bounded_by=corridors
+    )
     out = corridors
     for end in ("send", "receive"):
         m = matches.select(
@@ -135,7 +138,7 @@ def iso2_currency_lookup(iso_currency: DataFrame) -> DataFrame:
 
 def currency_by_iso2(resolved: DataFrame, iso_currency: DataFrame) -> DataFrame:
     """send_currency/receive_currency from send_iso2/receive_iso2, exact codes (case and spaces matter)."""
-    lookup = F.broadcast(iso2_currency_lookup(iso_currency))
+    lookup = broadcast_if_small(iso2_currency_lookup(iso_currency), bounded_by=iso_currency)
     out = resolved
     for end in ("send", "receive"):
         m = lookup.select(F.col("iso2").alias(f"_{end}_c"), F.col("currency").alias(f"{end}_currency"))

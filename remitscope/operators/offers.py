@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope import settings
+from remitscope.operators.sizing import broadcast_if_small
 
 LIST_KEY = ("run_id", "company_name", "side", "country_send")
 
@@ -31,7 +32,7 @@ def distinct_options(offers: DataFrame) -> DataFrame:
 def offered_senders(offers: DataFrame, configured: DataFrame) -> DataFrame:
     """Per run and provider, offered sending codes that some configured corridor sends from.
 
-    ``configured`` is the resolved corridor table (fixed size) with ``send_currency``.
+    ``configured`` is the resolved corridor table with ``send_currency``.
     """
     senders = configured.select(F.col("send_currency").alias("country_send")).where(
         F.col("country_send").isNotNull()
@@ -39,7 +40,7 @@ def offered_senders(offers: DataFrame, configured: DataFrame) -> DataFrame:
     sent = filter_option_codes(offers.where(F.col("side") == F.lit("send"))).select(
         "run_id", "company_name", F.col("text").alias("country_send")
     )
-    return sent.join(F.broadcast(senders), "country_send", "left_semi").distinct().select(
+    return sent.join(broadcast_if_small(senders), "country_send", "left_semi").distinct().select(
         "run_id", "company_name", "country_send"
     )
 
@@ -58,7 +59,7 @@ def offered_corridors(offers: DataFrame, configured: DataFrame) -> DataFrame:
     pairs = configured.where(
         F.col("send_currency").isNotNull() & F.col("receive_currency").isNotNull()
     ).select(F.col("send_currency").alias("country_send"), F.col("receive_currency").alias("country_receive")).distinct()
-    offered = offered_receivers(offers).join(F.broadcast(pairs), ["country_send", "country_receive"], "left_semi")
+    offered = offered_receivers(offers).join(broadcast_if_small(pairs), ["country_send", "country_receive"], "left_semi")
     return offered.join(
         offered_senders(offers, configured), ["run_id", "company_name", "country_send"], "left_semi"
     ).select("run_id", "company_name", "country_send", "country_receive")
@@ -98,7 +99,7 @@ def corridor_tickets(pairs: DataFrame, configured: DataFrame, default_ticket: fl
         .agg(F.min_by(F.struct("row_no", "ticket_1", "ticket_2", "ticket_3"), "row_no").alias("r"))
     )
     joined = pairs.select("run_id", "country_send", "country_receive").distinct().join(
-        F.broadcast(first_rows), ["country_send", "country_receive"], "left"
+        broadcast_if_small(first_rows), ["country_send", "country_receive"], "left"
     )
     configured_slots = F.array(
         *[

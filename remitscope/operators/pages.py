@@ -15,6 +15,7 @@ from remitscope.functions.amounts import parse_amount, integer_part
 from remitscope.functions.html import page_parts
 from remitscope.functions.text import strip_whitespace
 from remitscope.functions.timestamps import format_local_timestamp
+from remitscope.operators.sizing import broadcast_if_small
 
 CAPTURE_COLUMNS = (
     "seq", "run_id", "row_no", "company_name", "country_send", "country_receive",
@@ -378,10 +379,10 @@ def evidence_paths(captures: DataFrame, orbit_codes: DataFrame) -> DataFrame:
     ``runs/<run>/screenshots/<provider>/<send>_<receive>_<ticket>.png``; the
     label/value provider is addressed by currency codes, the routed one by the
     two-letter country codes of the capture's corridor row (``orbit_codes``:
-    row_no, send_iso2, receive_iso2 — the fixed corridor table, broadcast).
+    row_no, send_iso2, receive_iso2 — the corridor table, broadcast when small).
     Any null part gives a null path.
     """
-    joined = captures.join(F.broadcast(orbit_codes.select("row_no", "send_iso2", "receive_iso2")), "row_no", "left")
+    joined = captures.join(broadcast_if_small(orbit_codes.select("row_no", "send_iso2", "receive_iso2")), "row_no", "left")
     orbit = F.col("company_name") == settings.ROUTED_PROVIDER
     send = F.when(orbit, F.col("send_iso2")).otherwise(F.col("country_send"))
     receive = F.when(orbit, F.col("receive_iso2")).otherwise(F.col("country_receive"))
