@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_PACKAGES = ("remitscope.operators", "remitscope.plans", "remitscope.sources")
+_PACKAGES = ("remitscope.operators", "remitscope.plans", "remitscope.sources", "remitscope.streaming")
 _PLACEHOLDER = re.compile(r"\{\{(\w+)\}\}")
 
 
