@@ -120,9 +120,11 @@ def price_quotes(snapshots: DataFrame, anchor: str = settings.ANCHOR) -> DataFra
     """Raw snapshots to priced quotes: parse, amount received, spread against the anchor.
 
     The anchor side is aggregated from the raw rows: ``min`` and ``min_by`` are
-    unchanged by repeated copies, so only the quote side pays for de-duplication.
+    unchanged by repeated copies, so only the quote side pays for de-duplication,
+    and it reads and shuffles only the columns pricing uses.
     """
-    parsed = parse_amounts(distinct_quotes(snapshots)).withColumn(
+    needed = ("run_id", "country_send", "country_receive", "company_name", "ticket_size", "timestamp", "fx_rate_3", "service_fee")
+    parsed = parse_amounts(distinct_quotes(snapshots, needed)).withColumn(
         "timestamp", parse_local_timestamp("timestamp")
     )
     anchors = anchor_rates(parse_amounts(snapshots), anchor)
