@@ -488,6 +488,7 @@ def sink_report(spark, tables_dir):
 
 
 def weekly_comparison_run(spark, tables_dir, run_id: str | None = None):
+    """The weekly pipeline for one run, or for every run in the tables when ``run_id`` is None."""
     return weekly.weekly_comparison_run(spark, _t(spark, tables_dir), fresh_dir(spark, "weekly_comparison_run"), run_id)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope import settings
+from remitscope.operators.payments import preferred_payment
 from remitscope.operators.quotes import distinct_quotes, price_quotes
 from remitscope.plans.page_quotes import parse_once, quotes_from_parsed
 from remitscope.plans.report import corridor_report, store_report
@@ -21,38 +22,42 @@ def latest_run(captures: DataFrame) -> str | None:
 
 
 def weekly_comparison_run(spark: SparkSession, tables: Tables, out_dir: str, run_id: str | None = None) -> DataFrame:
-    """Plan one run's requests, turn its pages into quotes, price them, lay out and store the report.
+    """Plan requests, turn captured pages into quotes, price them, lay out and store the report.
 
-    Scraped quotes come from the run's captured pages; the anchor's quotes from
-    the stored snapshots of the same run.  Writes ``requests_currency``,
-    ``requests_country``, ``quotes``, ``rejects``, ``priced`` and ``report``
-    under ``out_dir``; returns the stored report cells.
+    ``run_id`` names the run to process (the weekly schedule passes the run it
+    just captured, see :func:`latest_run`); without it every run in the tables
+    is processed at once, as a backfill.  Every step is keyed by run, so one run
+    or all of them is the same plan over more rows.
+
+    Scraped quotes come from the captured pages; the anchor's quotes from the
+    stored snapshots of the same runs.  Writes ``requests_currency``,
+    ``requests_country``, ``payments``, ``quotes``, ``rejects``, ``priced`` and
+    ``report`` under ``out_dir``; returns the stored report cells.
     """
-    captures = tables.page_captures
-    run = run_id or latest_run(captures)
-    if run is None:
-        raise ValueError("no captures to run on")
-    this_run = F.col("run_id") == F.lit(run)
+
+    def scoped(df: DataFrame) -> DataFrame:
+        return df if run_id is None else df.where(F.col("run_id") == F.lit(run_id))
 
     currency_plan = plan_currency_requests(
-        tables.site_offers.where(this_run), tables.corridor_rows, tables.countries_ref,
+        scoped(tables.site_offers), tables.corridor_rows, tables.countries_ref,
         tables.currency_ref, tables.name_overrides,
     )
     write_partitioned(currency_plan, f"{out_dir}/requests_currency", ["run_id"])
     country_plan = plan_country_requests(tables.corridor_rows, tables.countries_ref, tables.iso_currency)
     country_plan.write.mode("overwrite").parquet(f"{out_dir}/requests_country")
+    preferred_payment(scoped(tables.pay_methods)).write.mode("overwrite").parquet(f"{out_dir}/payments")
 
     known = F.col("company_name").isin(settings.LABELLED_PROVIDER, settings.ROUTED_PROVIDER)
-    parsed = parse_once(spark, captures.where(this_run & known), f"{out_dir}/parsed")
+    parsed = parse_once(spark, scoped(tables.page_captures).where(known), f"{out_dir}/parsed")
     quotes, rejects = quotes_from_parsed(parsed)
     write_partitioned(quotes, f"{out_dir}/quotes", ["run_id", "company_name"])
     write_partitioned(rejects, f"{out_dir}/rejects", ["run_id", "company_name"])
     scraped = spark.read.schema(quotes.schema).parquet(f"{out_dir}/quotes")
 
+    columns = scraped.drop("row_no").columns
     anchors = distinct_quotes(
-        tables.quote_snapshots.where(this_run & (F.col("company_name") == F.lit(settings.ANCHOR))),
-        scraped.drop("row_no").columns,
-    ).select(*scraped.drop("row_no").columns)
+        scoped(tables.quote_snapshots).where(F.col("company_name") == F.lit(settings.ANCHOR)), columns
+    ).select(*columns)
     raw = scraped.drop("row_no").unionByName(anchors)
     priced = price_quotes(raw)
     write_partitioned(priced, f"{out_dir}/priced", ["run_id", "company_name"])
