@@ -503,6 +503,10 @@ def spread_change_by_run(spark, tables_dir):
     return analytics.spread_change_by_run(_priced(_t(spark, tables_dir)))
 
 
+def anchor_rate_drift(spark, tables_dir):
+    """The anchor provider's rate per corridor and ticket from run to run."""
+    return analytics.anchor_rate_drift(_t(spark, tables_dir).quote_snapshots)
+
 def quote_quality_flags(spark, tables_dir):
     t = _t(spark, tables_dir)
     return analytics.quote_quality_flags(_priced(t), _grid(t))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope import settings
-from remitscope.functions.amounts import parse_amount
+from remitscope.functions.amounts import parse_amount, spread_bps
 from remitscope.functions.text import strip_whitespace
 from remitscope.functions.timestamps import run_date
+from remitscope.operators.quotes import anchor_rates, parse_amounts
 from remitscope.operators.sizing import broadcast_if_small
 
 QUOTE_KEY = ["run_id", "country_send", "country_receive", "ticket_size"]
@@ -66,6 +67,33 @@ def spread_change_by_run(priced: DataFrame) -> DataFrame:
     )
 
 
+def anchor_rate_drift(snapshots: DataFrame, anchor: str = settings.ANCHOR) -> DataFrame:
+    """Per corridor and ticket, the anchor's rate in each run and its move since the previous run.
+
+    The anchor quote of a run is the one pricing measures against: the anchor
+    provider's lowest-seq quote of the (run, corridor, ticket) key.  A spread
+    that changes while the anchor's rate holds is the provider's own move; one
+    that changes with it is the market's.  ``change_bps`` is the move in basis
+    points of the previous rate, half to even (null without a previous non-zero
+    rate).
+
+    The anchor side is a map-side partial aggregate (one row per key leaves each
+    task, however hot the corridor), and the window runs over one series
+    (corridor, ticket) with one row per run.
+    """
+    series = ["country_send", "country_receive", "ticket_size"]
+    firsts = anchor_rates(parse_amounts(snapshots), anchor)
+    w = Window.partitionBy(*series).orderBy("run_id")
+    prev_rate = F.lag("anchor_rate").over(w)
+    return firsts.select(
+        "run_id", *series, "anchor_seq", "anchor_rate",
+        F.lag("run_id").over(w).alias("prev_run_id"),
+        prev_rate.alias("prev_rate"),
+        (F.col("anchor_rate") - prev_rate).alias("rate_change"),
+        spread_bps("anchor_rate", prev_rate).alias("change_bps"),
+    )
+
+
 def quote_quality_flags(priced: DataFrame, grid: DataFrame) -> DataFrame:
     """Doubtful-quote flags: fee above ticket, unrequested ticket, unreadable values, off-week time.
 
