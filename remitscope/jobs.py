@@ -549,6 +549,18 @@ def incremental_capture_ingest(spark, tables_dir):
     return capture_stream.current_quotes(spark, state)
 
 
+def incremental_report_refresh(spark, tables_dir):
+    """Stream the quote snapshots, keep the priced table and the report current, return the report."""
+    from remitscope.streaming import report as report_stream
+    from remitscope.sources.tables import table_path
+
+    t = _t(spark, tables_dir)
+    state = fresh_dir(spark, "incremental_report_refresh")
+    report_stream.report_stream(
+        spark, table_path(tables_dir, "quote_snapshots"), state, t.corridor_rows, t.countries_ref
+    )
+    return report_stream.current_report(spark, state)
+
 def incremental_quote_comparison(spark, tables_dir):
     """Stream the quote snapshots into the run-partitioned priced table and return it when caught up."""
     from remitscope.streaming import pricing

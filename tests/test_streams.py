@@ -77,3 +77,24 @@ def test_failed_capture_arriving_late_removes_its_corridor(spark, small_dir, tmp
     assert early > final.count(), "the late failure should have removed its corridor's quotes"
     rejects = captures.current_rejects(spark, state)
     assert rejects.where(F.col("seq") == 10**12).first()["reason"] == "no_page"
+
+
+def test_report_refresh_equals_batch_report(spark, small_dir, tmp_path):
+    from remitscope.plans.report import CELL_COLUMNS, corridor_report
+    from remitscope.streaming import report
+
+    snaps = read_table(spark, small_dir, "quote_snapshots")
+    corridors = read_table(spark, small_dir, "corridor_rows")
+    countries = read_table(spark, small_dir, "countries_ref")
+    late_run = snaps.agg(F.max("run_id")).first()[0]
+    late = (F.col("run_id") == late_run) & (F.col("company_name") == "meridian")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    snaps.where(~late).write.parquet(landing)
+    report.report_stream(spark, landing, state, corridors, countries)
+    # The late run's anchor quotes arrive in a later delivery: its sheets must be laid out again.
+    snaps.where(late).write.mode("append").parquet(landing)
+    report.report_stream(spark, landing, state, corridors, countries)
+    expected, _ = corridor_report(price_quotes(snaps), corridors, countries)
+    assert_same_rows(
+        report.current_report(spark, state).toPandas(), expected.select(*CELL_COLUMNS).toPandas()
+    )
