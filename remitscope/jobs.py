@@ -48,7 +48,7 @@ def _configured(t: Tables) -> DataFrame:
 
 
 def _orbit_parsed(t: Tables) -> DataFrame:
-    return pages.parse_captures(t.page_captures.where(F.col("company_name") == settings.ROUTED_PROVIDER))
+    return page_quotes.parsed_pages(t.page_captures.where(F.col("company_name") == settings.ROUTED_PROVIDER))
 
 
 def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str]) -> DataFrame:

@@ -301,14 +301,20 @@ def capture_failed(layout: Column) -> Column:
 def with_corridor_failure(parsed_orbit: DataFrame) -> DataFrame:
     """Adds ``layout``, ``failed`` and ``corridor_failed`` (any failed capture in the run's corridor).
 
-    The window is keyed by (run, corridor row): a handful of ticket captures
-    each, so no group is large however skewed the currencies are.
+    The per-corridor flag is a grouped ``max`` (combined map-side, so one row
+    per corridor leaves each task) joined back on (run, corridor row), rather
+    than a window: a corridor holding a large share of all captures is then
+    never funnelled whole into one task, and adaptive execution can split its
+    side of the join.
     """
     layout = route_layout("final_url")
-    corridor = Window.partitionBy("run_id", "row_no")
     staged = parsed_orbit.withColumn("layout", layout).withColumn("failed", capture_failed(F.col("layout")))
-    return staged.withColumn("corridor_failed", F.max("failed").over(corridor))
-
+    flags = staged.groupBy(
+        F.col("run_id").alias("_run"), F.col("row_no").alias("_row")
+    ).agg(F.max("failed").alias("corridor_failed"))
+    # Null-safe keys: captures without a run or row share one group, as in a grouping.
+    same = F.col("run_id").eqNullSafe(F.col("_run")) & F.col("row_no").eqNullSafe(F.col("_row"))
+    return staged.join(flags, same, "left").drop("_run", "_row")
 
 def drop_failed_corridors(staged: DataFrame) -> DataFrame:
     """Captures of corridors in which no capture failed."""
