@@ -507,6 +507,10 @@ def anchor_rate_drift(spark, tables_dir):
     """The anchor provider's rate per corridor and ticket from run to run."""
     return analytics.anchor_rate_drift(_t(spark, tables_dir).quote_snapshots)
 
+def fee_change_by_run(spark, tables_dir):
+    """Each provider's fee per corridor and ticket from run to run."""
+    return analytics.fee_change_by_run(_priced(_t(spark, tables_dir)))
+
 def quote_quality_flags(spark, tables_dir):
     t = _t(spark, tables_dir)
     return analytics.quote_quality_flags(_priced(t), _grid(t))

@@ -94,6 +94,28 @@ def anchor_rate_drift(snapshots: DataFrame, anchor: str = settings.ANCHOR) -> Da
     )
 
 
+def fee_change_by_run(priced: DataFrame) -> DataFrame:
+    """Each provider's fee per corridor and ticket, with the change from its previous run.
+
+    Per (run, provider, corridor, ticket) the lowest-seq quote with a readable
+    fee counts.  Together with :func:`spread_change_by_run` this tells a
+    provider's fee moves apart from its rate moves.  The grouped ``min_by``
+    combines map-side, and the window runs over one series (provider,
+    corridor, ticket) with one row per run.
+    """
+    series = ["company_name", "country_send", "country_receive", "ticket_size"]
+    readable = priced.where(F.col("service_fee").isNotNull() & F.col("ticket_size").isNotNull())
+    firsts = readable.groupBy("run_id", *series).agg(F.min_by("service_fee", "seq").alias("service_fee"))
+    w = Window.partitionBy(*series).orderBy("run_id")
+    prev_fee = F.lag("service_fee").over(w)
+    return firsts.select(
+        "run_id", *series, "service_fee",
+        F.lag("run_id").over(w).alias("prev_run_id"),
+        prev_fee.alias("prev_fee"),
+        (F.col("service_fee") - prev_fee).alias("fee_change"),
+    )
+
+
 def quote_quality_flags(priced: DataFrame, grid: DataFrame) -> DataFrame:
     """Doubtful-quote flags: fee above ticket, unrequested ticket, unreadable values, off-week time.
 
