@@ -268,6 +268,11 @@ def offered_corridors(spark, tables_dir):
     return offers.offered_corridors(t.site_offers, _configured(t))
 
 
+def corridor_offer_gaps(spark, tables_dir):
+    """Configured corridors the sites do not offer, and offered pairs nobody configured, per run."""
+    t = _t(spark, tables_dir)
+    return offers.corridor_offer_gaps(t.site_offers, _configured(t))
+
 def corridor_tickets(spark, tables_dir):
     t = _t(spark, tables_dir)
     configured = _configured(t)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope import settings
-from remitscope.operators.sizing import broadcast_if_small
+from remitscope.operators.sizing import broadcast_if_small, require_small
 
 LIST_KEY = ("run_id", "company_name", "side", "country_send")
 
@@ -65,6 +65,37 @@ def offered_corridors(offers: DataFrame, configured: DataFrame) -> DataFrame:
     ).select("run_id", "company_name", "country_send", "country_receive")
 
 
+def corridor_offer_gaps(offers: DataFrame, configured: DataFrame) -> DataFrame:
+    """Per run and provider, where the offered pairs and the configured corridors disagree.
+
+    ``gap`` is 'not_configured' for an offered pair (a receive option of a sender
+    that is itself offered, codes of one to three characters) that no
+    configured corridor has, and 'not_offered' for a configured pair (both ends
+    resolved) missing from a run and provider whose dropdowns were read.  It
+    keeps the corridor workbook in step with what the sites offer.
+
+    The configured pairs are the workbook's: broadcast after a size check, and
+    folded once into each (run, provider) row to list what each run should offer.
+    """
+    pairs = (
+        configured.where(F.col("send_currency").isNotNull() & F.col("receive_currency").isNotNull())
+        .select(F.col("send_currency").alias("country_send"), F.col("receive_currency").alias("country_receive"))
+        .distinct()
+    )
+    senders = filter_option_codes(offers.where(F.col("side") == F.lit("send"))).select(
+        "run_id", "company_name", F.col("text").alias("country_send")
+    ).distinct()
+    key = ["run_id", "company_name", "country_send", "country_receive"]
+    offered = offered_receivers(offers).join(senders, ["run_id", "company_name", "country_send"], "left_semi")
+    not_configured = offered.join(
+        broadcast_if_small(pairs), ["country_send", "country_receive"], "left_anti"
+    ).select(*key, F.lit("not_configured").alias("gap"))
+    folded = require_small(pairs, "the configured pairs").select(F.collect_list(F.struct(*pairs.columns))).scalar()
+    expected = offers.select("run_id", "company_name").distinct().select("run_id", "company_name", F.inline(folded))
+    not_offered = expected.join(offered, key, "left_anti").select(*key, F.lit("not_offered").alias("gap"))
+    return not_configured.unionByName(not_offered)
+
+
 def same_currency_cutoff(offers: DataFrame, mode: str = "stop") -> DataFrame:
     """Per run, provider and sender, the sorted offered receivers cut at the sender's own code.
 
