@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.text import normalise_name, similarity_score_sql
-from remitscope.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, require_small
+from remitscope.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, with_table_array
 
 
 def country_name_index(countries: DataFrame) -> DataFrame:
@@ -87,22 +87,24 @@ def best_country_match(names: DataFrame, countries: DataFrame, name_col: str = "
 
     Score is ``round_half_even(200 * LCS / (len(a) + len(b)))`` of the normalised
     strings; the highest wins, ties to the lowest ord, with no cutoff.  The
-    candidate list is the fixed country table folded into one array by a scalar
-    subquery, evaluated once and handed to every task, so each name is scored
-    inside one expression and no join or pair of rows is ever formed.
+    country table is attached to each name as one array of candidates (folded
+    once by a scalar subquery; in chunks when the table is large, then the
+    best of each chunk is combined per name), so each name is scored inside one
+    expression and no pair of rows is ever formed.
     """
-    cands = require_small(countries, "the country table").select(
-        F.collect_list(F.struct(F.col("ord"), F.col("iso2"), normalise_name("name").alias("norm")))
-    ).scalar()
+    table = countries.select(F.col("ord"), F.col("iso2"), normalise_name("name").alias("norm"))
     distinct = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
     keyed = distinct.withColumn("a", normalise_name("name"))
-    scored = keyed.withColumn("cands", cands).withColumn(
+    with_cands, chunked = with_table_array(keyed, table, "cands")
+    scored = with_cands.withColumn(
         "best",
         F.expr(
             "array_max(transform(cands, c -> named_struct("
             f"'score', {similarity_score_sql('a', 'c.norm')}, 'neg_ord', -c.ord, 'iso2', c.iso2)))"
         ),
     )
+    if chunked:
+        scored = scored.groupBy("name", "a").agg(F.max("best").alias("best"))
     usable = F.length("a") > 0
     return scored.select(
         "name",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope import settings
-from remitscope.operators.sizing import broadcast_if_small, require_small
+from remitscope.operators.sizing import broadcast_if_small, with_table_array
 
 LIST_KEY = ("run_id", "company_name", "side", "country_send")
 
@@ -75,7 +75,7 @@ def corridor_offer_gaps(offers: DataFrame, configured: DataFrame) -> DataFrame:
     keeps the corridor workbook in step with what the sites offer.
 
     The configured pairs are the workbook's: broadcast after a size check, and
-    folded once into each (run, provider) row to list what each run should offer.
+    attached to each (run, provider) row to list what each run should offer.
     """
     pairs = (
         configured.where(F.col("send_currency").isNotNull() & F.col("receive_currency").isNotNull())
@@ -90,8 +90,8 @@ def corridor_offer_gaps(offers: DataFrame, configured: DataFrame) -> DataFrame:
     not_configured = offered.join(
         broadcast_if_small(pairs), ["country_send", "country_receive"], "left_anti"
     ).select(*key, F.lit("not_configured").alias("gap"))
-    folded = require_small(pairs, "the configured pairs").select(F.collect_list(F.struct(*pairs.columns))).scalar()
-    expected = offers.select("run_id", "company_name").distinct().select("run_id", "company_name", F.inline(folded))
+    lists, _ = with_table_array(offers.select("run_id", "company_name").distinct(), pairs, "_pairs")
+    expected = lists.select("run_id", "company_name", F.inline("_pairs"))
     not_offered = expected.join(offered, key, "left_anti").select(*key, F.lit("not_offered").alias("gap"))
     return not_configured.unionByName(not_offered)
 

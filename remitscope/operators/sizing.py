@@ -35,13 +35,32 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, boun
     return F.broadcast(side) if at_most(probe, max_rows) else side
 
 
-def require_small(df: DataFrame, what: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` unchanged after checking it can be folded into one value shipped to every task.
+# Rows per chunk when a table too large to fold whole is attached in chunks.
+FOLD_CHUNK_ROWS = 10_000
 
-    Used where a reference table is collected into one array (a scalar
-    subquery); a table past the bound stops the job with a clear message
-    rather than overloading every task.
+
+def with_table_array(rows: DataFrame, table: DataFrame, column: str, max_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """(``rows`` with ``column``: an array of ``table``'s rows as structs, chunked).
+
+    A table of at most ``max_rows`` rows (default :data:`MAX_BROADCAST_ROWS`)
+    is folded once into one array, a scalar subquery evaluated once, and the
+    same array is attached to every row; ``chunked`` is False.
+
+    A larger table is cut into chunks of about :data:`FOLD_CHUNK_ROWS` rows by a
+    hash of its columns.  Each row is repeated once per chunk and carries that
+    chunk's array, through an equi-join on the chunk number, so no task holds
+    more than one chunk and no pair of rows is ever emitted; ``chunked`` is
+    True and the caller combines a row's per-chunk results (explode them, or
+    aggregate them per row).
     """
-    if not at_most(df, max_rows):
-        raise ValueError(f"{what} holds more than {max_rows} rows; it is folded into every task and must stay small")
-    return df
+    limit = MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    entry = F.struct(*table.columns)
+    if at_most(table, limit):
+        folded = table.select(F.collect_list(entry)).scalar()
+        return rows.withColumn(column, folded), False
+    n_chunks = max(1, -(-table.count() // FOLD_CHUNK_ROWS))
+    chunk = F.pmod(F.xxhash64(*table.columns), F.lit(n_chunks))
+    chunks = table.groupBy(chunk.alias("_chunk")).agg(F.collect_list(entry).alias(column))
+    repeated = rows.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_chunks - 1).cast("long"))))
+    return repeated.join(chunks, "_chunk").drop("_chunk"), True
+

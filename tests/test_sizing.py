@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
-from remitscope.operators.sizing import at_most, broadcast_if_small, require_small
+from remitscope import jobs
+from remitscope.operators import sizing
+from remitscope.operators.sizing import at_most, broadcast_if_small, with_table_array
+from tests.frames import assert_same_rows
 
 
 def _plan(df) -> str:
@@ -48,7 +50,27 @@ def test_side_over_the_bound_joins_without_broadcast(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
-def test_folded_table_must_be_small(spark):
-    assert require_small(spark.range(3), "three rows", max_rows=3).count() == 3
-    with pytest.raises(ValueError, match="more than 2 rows"):
-        require_small(spark.range(3), "three rows", max_rows=2)
+def _expand(df):
+    return df.select("r", F.inline("t")).toPandas()
+
+
+def test_table_array_in_chunks_equals_one_fold(spark, monkeypatch):
+    rows = spark.range(4).withColumnRenamed("id", "r")
+    table = spark.range(23).withColumn("v", F.col("id") * 3)
+    folded, chunked = with_table_array(rows, table, "t")
+    assert not chunked
+    monkeypatch.setattr(sizing, "FOLD_CHUNK_ROWS", 5)
+    pieces, chunked = with_table_array(rows, table, "t", max_rows=10)
+    assert chunked
+    assert max(len(r.t) for r in pieces.collect()) < 23
+    assert_same_rows(_expand(pieces), _expand(folded))
+    assert _expand(folded).shape[0] == 4 * 23
+
+
+def test_fuzzy_match_and_grid_unchanged_in_chunks(spark, small_dir, monkeypatch):
+    expected_codes = jobs.fuzzy_country(spark, small_dir).toPandas()
+    expected_grid = jobs.grid_quotes(spark, small_dir).toPandas()
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(sizing, "FOLD_CHUNK_ROWS", 7)
+    assert_same_rows(jobs.fuzzy_country(spark, small_dir).toPandas(), expected_codes)
+    assert_same_rows(jobs.grid_quotes(spark, small_dir).toPandas(), expected_grid)
