@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope import settings
+from remitscope.functions.amounts import parse_amount
 from remitscope.operators import analytics, corridors, countries, offers, pages, payments, quotes, report
 from remitscope.operators.pages import RAW_QUOTE_OUTPUT
 from remitscope.plans import comparison, page_quotes, requests, weekly
@@ -51,6 +52,12 @@ def _orbit_parsed(t: Tables) -> DataFrame:
     return page_quotes.parsed_pages(t.page_captures.where(F.col("company_name") == settings.ROUTED_PROVIDER))
 
 
+def _orbit_layout(t: Tables, layout: str) -> DataFrame:
+    """Parsed pages of one layout of the routed provider; only those reach the parser."""
+    caps = t.page_captures.where((F.col("company_name") == settings.ROUTED_PROVIDER) & F.col("html").isNotNull())
+    return pages.parse_captures(pages.spread_pages(caps.where(pages.route_layout("final_url") == layout)))
+
+
 def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str]) -> DataFrame:
     path = fresh_dir(spark, job)
     sinks.write_partitioned(df, path, partition_by)
@@ -330,7 +337,7 @@ def clean_page_text(spark, tables_dir):
 
 
 def page_fields(spark, tables_dir):
-    return pages.page_fields(_orbit_parsed(_t(spark, tables_dir)))
+    return pages.page_fields(_orbit_layout(_t(spark, tables_dir), "form"))
 
 
 def _lumen_paired(t: Tables) -> DataFrame:
@@ -354,14 +361,13 @@ def conform_quotes(spark, tables_dir):
 
 
 def parse_summary_quotes(spark, tables_dir):
-    parsed = _orbit_parsed(_t(spark, tables_dir))
-    summary = parsed.where(F.col("has_page") & F.col("final_url").contains(settings.SUMMARY_URL_MARKER))
+    summary = _orbit_layout(_t(spark, tables_dir), "summary")
     q = pages.parse_summary_quotes(pages.summary_text("summary_text"))
     return summary.select("seq", q.alias("q")).select("seq", "q.*")
 
 
 def parse_form_quotes(spark, tables_dir):
-    fields = pages.page_fields(_orbit_parsed(_t(spark, tables_dir)))
+    fields = pages.page_fields(_orbit_layout(_t(spark, tables_dir), "form"))
     return fields.select("seq", pages.parse_form_quotes().alias("q")).select("seq", "q.*")
 
 
@@ -442,7 +448,7 @@ def evidence_bundle(spark, tables_dir, target_file_bytes: int = 128 << 20):
     n_files = max(1, int(total // target_file_bytes) + 1)
     bundle = analytics.evidence_parts(files)
     path = fresh_dir(spark, "evidence_bundle")
-    bundle.repartition(n_files).write.mode("overwrite").parquet(path)
+    bundle.coalesce(n_files).write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("path", "run_id", "company_name", "send_code", "receive_code", "ticket", "bytes", "empty")
 
@@ -579,3 +585,24 @@ def incremental_quote_comparison(spark, tables_dir):
     pricing.price_stream(spark, table_path(tables_dir, "quote_snapshots"), state)
     return pricing.current_priced(spark, state)
 
+
+def default_sender_requests(spark, tables_dir):
+    """Default requests for offered senders whose receiver list was never read."""
+    t = _t(spark, tables_dir)
+    return offers.default_sender_requests(t.site_offers, _configured(t))
+
+
+def quote_outages(spark, tables_dir):
+    """Stretches of runs without a usable rate, per provider, corridor and ticket."""
+    q = _t(spark, tables_dir).quote_snapshots.select(
+        "run_id", "company_name", "country_send", "country_receive",
+        parse_amount("ticket_size").alias("ticket_size"), parse_amount("fx_rate_3").alias("fx_rate_3"),
+    )
+    return analytics.quote_outages(q)
+
+
+def unanswered_requests(spark, tables_dir):
+    """Requests of each run that ended without a quote: the list to capture again."""
+    captures = _t(spark, tables_dir).page_captures
+    answered, _ = page_quotes.page_quotes(captures)
+    return pages.unanswered_requests(captures, answered)

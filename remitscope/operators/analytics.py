@@ -16,6 +16,7 @@ from remitscope.functions.text import strip_whitespace
 from remitscope.functions.timestamps import run_date
 from remitscope.operators.quotes import anchor_rates, parse_amounts
 from remitscope.operators.sizing import broadcast_if_small
+from remitscope.storage import stored
 
 QUOTE_KEY = ["run_id", "country_send", "country_receive", "ticket_size"]
 
@@ -262,7 +263,7 @@ def evidence_coverage(capture_paths: DataFrame, files: DataFrame) -> DataFrame:
     caps = capture_paths.where(F.col("path").isNotNull()).groupBy("path").agg(
         F.count(F.lit(1)).alias("n_captures")
     )
-    have = files.select("path", (F.octet_length("content") == 0).alias("empty_file"), F.lit(True).alias("has_file"))
+    have = files.select("path", (F.col("length") == 0).alias("empty_file"), F.lit(True).alias("has_file"))
     joined = caps.join(have, "path", "full_outer")
     return joined.select(
         "path",
@@ -270,3 +271,35 @@ def evidence_coverage(capture_paths: DataFrame, files: DataFrame) -> DataFrame:
         F.coalesce("has_file", F.lit(False)).alias("has_file"),
         F.col("empty_file"),
     )
+
+
+def quote_outages(quotes: DataFrame) -> DataFrame:
+    """Stretches of run dates on which a provider's corridor and ticket had no usable rate.
+
+    ``quotes`` has run_id, the key columns with a parsed ticket, and the parsed rate.
+    The calendar is every run date of the table.  An outage starts after a quoted date and
+    lasts to the next one, or to the calendar's end (``resumed`` is then null).  The window
+    runs over one row per key and quoted date, not over the quotes.
+    """
+    key = ["company_name", "country_send", "country_receive", "ticket_size"]
+    dated = quotes.withColumn("date", F.substring("run_id", 1, 10))
+    # One row per run date: a few dozen a year.
+    calendar = stored(
+        dated.select("date").where("date is not null").distinct().withColumn("_at", F.row_number().over(Window.orderBy("date"))),
+        "quote_outages",
+    )
+    end = calendar.agg(F.max("_at")).first()[0] or 0
+    usable = F.col("ticket_size").isNotNull() & (F.col("fx_rate_3") != 0)
+    quoted = dated.where(usable).select(*key, "date").distinct().join(broadcast_if_small(calendar), "date")
+    following = F.lead("_at").over(Window.partitionBy(*key).orderBy("_at"))
+    gaps = quoted.select(
+        *key, (F.col("_at") + 1).alias("_first"), following.alias("_next")
+    ).withColumn("_last", F.coalesce(F.col("_next") - 1, F.lit(end))).where("_last >= _first")
+
+    def named(df: DataFrame, at: str, name: str, how: str = "inner") -> DataFrame:
+        return df.join(broadcast_if_small(calendar.select(F.col("_at").alias(at), F.col("date").alias(name))), at, how)
+
+    gaps = named(named(named(gaps, "_first", "first_missed"), "_last", "last_missed"), "_next", "resumed", "left")
+    return gaps.select(
+        *key, "first_missed", "last_missed", (F.col("_last") - F.col("_first") + 1).cast("bigint").alias("n_missed"), "resumed"
+    )

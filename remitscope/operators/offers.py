@@ -143,3 +143,16 @@ def corridor_tickets(pairs: DataFrame, configured: DataFrame, default_ticket: fl
     )
     slots = F.when(F.col("r").isNotNull(), configured_slots).otherwise(default_slot)
     return joined.select("run_id", "country_send", "country_receive", F.inline(slots))
+
+
+def default_sender_requests(offers: DataFrame, configured: DataFrame, ticket: float = 1000.0) -> DataFrame:
+    """One default request for each offered and configured sender that has no receiver list.
+
+    The site then keeps its own choice of receiver, so ``country_receive`` is null.  A
+    list that holds only blanks or long names still counts as a list.
+    """
+    key = ["run_id", "company_name", "country_send"]
+    listed = offers.where(F.col("side") == F.lit("receive")).select(*key).distinct()
+    return offered_senders(offers, configured).join(listed, key, "left_anti").select(
+        *key, F.lit(None).cast("string").alias("country_receive"), F.lit(ticket).alias("ticket_size")
+    )

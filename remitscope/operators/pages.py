@@ -398,3 +398,21 @@ def evidence_paths(captures: DataFrame, orbit_codes: DataFrame) -> DataFrame:
         send, F.lit("_"), receive, F.lit("_"), ticket, F.lit(".png"),
     )
     return joined.select("seq", path.alias("path"))
+
+
+def unanswered_requests(captures: DataFrame, answered: DataFrame) -> DataFrame:
+    """Requests without a quote, with their tries and the error of the latest one.
+
+    ``answered`` holds the ``seq`` of captures that gave a quote.  Retries of a request
+    share its run, provider, corridor row, currencies and ticket text.
+    """
+    key = ["run_id", "company_name", "row_no", "country_send", "country_receive", "ticket_size"]
+    hits = answered.select("seq").distinct().withColumn("_hit", F.lit(1))
+    tries = captures.select("seq", *key, "captured_at", "error", F.col("html").isNull().alias("_failed"))
+    grouped = tries.join(hits, "seq", "left").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_captures"),
+        F.sum(F.col("_failed").cast("bigint")).alias("n_failed"),
+        F.max_by("error", F.struct("captured_at", "seq")).alias("last_error"),
+        F.max("_hit").alias("_hit"),
+    )
+    return grouped.where(F.col("_hit").isNull()).drop("_hit")

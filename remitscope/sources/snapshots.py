@@ -20,9 +20,10 @@ def type_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     neither format go to the quarantine with reason 'bad_timestamp'; all other
     values stay text, sentinels included.
     """
-    distinct = snapshots.dropDuplicates(["seq"]).withColumn("_ts", parse_local_timestamp("timestamp"))
+    # Repeats are whole-row copies: with ``distinct`` the time filters run before the shuffle.
+    distinct = snapshots.select(*TYPED_COLUMNS).distinct().withColumn("_ts", parse_local_timestamp("timestamp"))
     typed = distinct.where(F.col("_ts").isNotNull()).withColumn("timestamp", F.col("_ts")).select(*TYPED_COLUMNS)
-    quarantine = distinct.where(F.col("_ts").isNull()).drop("_ts", "row_index").withColumn(
+    quarantine = distinct.where(F.col("_ts").isNull()).drop("_ts").withColumn(
         "reason", F.lit("bad_timestamp")
     )
     return typed, quarantine
