@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.storage import fresh_dir
+from remitscope.storage import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared folder and read back.
-
-    Everything built on the result sees the same rows, whichever executors are lost
-    later, and the work behind ``df`` runs once.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["bucket_count", "stored", "unit_hash", "without_ids"]
 
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
