@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from remitscope import settings
 from remitscope.functions.amounts import parse_amount
-from remitscope.operators import analytics, corridors, countries, offers, pages, payments, quotes, report
+from remitscope.operators import analytics, corridors, countries, offers, pages, payments, quotes, report, workbook_corridors
 from remitscope.operators.pages import RAW_QUOTE_OUTPUT
-from remitscope.plans import comparison, page_quotes, requests, weekly
+from remitscope.plans import backfill, comparison, page_quotes, requests, weekly
 from remitscope.plans import report as report_plan
 from remitscope.sources import sinks, snapshots
 from remitscope.sources.tables import Tables
-from remitscope.storage import ensure_checkpoint_dir, fresh_dir
+from remitscope.sources.workbooks import parse_workbooks
+from remitscope.storage import ensure_checkpoint_dir, fresh_dir, stored
 
 RAW_COLUMNS = (
     "seq", "run_id", "country_send", "country_receive", "company_name", "ticket_size", "timestamp",
@@ -172,6 +173,22 @@ def scan_corridors(spark, tables_dir, sheet: str = "Corridor pair"):
     return corridors.scan_corridors(_t(spark, tables_dir).corridor_rows, sheet)
 
 
+def scan_workbook_rows(spark, tables_dir):
+    """Every sheet row of all stored workbooks that can be read."""
+    rows = parse_workbooks(_t(spark, tables_dir).workbooks)
+    return rows.where("problem is null").drop("problem")
+
+
+def load_corridor_workbooks(spark, tables_dir):
+    """Store the corridors of all workbooks as a typed table, and beside it what could not be read."""
+    out = fresh_dir(spark, "load_corridor_workbooks")
+    rows = stored(parse_workbooks(_t(spark, tables_dir).workbooks), "workbook_rows")
+    loaded, rejects = workbook_corridors.workbook_corridors(rows)
+    rejects.write.parquet(f"{out}/rejects")
+    loaded.write.parquet(f"{out}/corridors")
+    return spark.read.schema(loaded.schema).parquet(f"{out}/corridors")
+
+
 def scan_country_dims(spark, tables_dir):
     return countries.country_name_index(_t(spark, tables_dir).countries_ref)
 
@@ -381,14 +398,8 @@ def stamp_metadata(spark, tables_dir):
     The label/value provider keeps the requested ticket and the run's first
     capture time; the routed provider keeps the page's ticket and its own time.
     """
-    t = _t(spark, tables_dir)
-    lq, _ = page_quotes.labelled_page_quotes(t.page_captures)
-    rq, _ = page_quotes.routed_page_quotes(t.page_captures)
-    caps = t.page_captures.select("seq", F.col("ticket_size").alias("requested_ticket"))
-    both = lq.withColumn("row_no", F.lit(None).cast("bigint")).select(*RAW_QUOTE_OUTPUT).unionByName(
-        rq.select(*RAW_QUOTE_OUTPUT)
-    )
-    return both.join(caps, "seq").select("seq", "company_name", "requested_ticket", "ticket_size", "timestamp")
+    both, _ = page_quotes.page_quotes(_t(spark, tables_dir).page_captures)
+    return both.select("seq", "company_name", "ticket_size", "timestamp", "fx_rate_3", "service_fee")
 
 
 def _store_raw_quotes(spark, out, quotes_df, rejects_df):
@@ -427,6 +438,12 @@ def union_quotes(spark, tables_dir):
     return q
 
 
+def backfill_from_pages(spark, tables_dir):
+    """Rebuild and store the priced history of every run from its stored pages alone."""
+    out = fresh_dir(spark, "backfill_from_pages")
+    return backfill.priced_from_pages(spark, _t(spark, tables_dir).page_captures, out)
+
+
 def drop_failed_corridors(spark, tables_dir):
     staged = pages.with_corridor_failure(_orbit_parsed(_t(spark, tables_dir)))
     return pages.drop_failed_corridors(staged).select("seq", "run_id", "row_no")

@@ -66,6 +66,7 @@ PAY_METHODS = _struct(
     ("is_default", T.BooleanType()),
 )
 EVIDENCE_FILES = _struct(("path", _S), ("length", _L), ("content", T.BinaryType()))
+WORKBOOKS = _struct(("path", _S), ("length", _L), ("content", T.BinaryType()))
 SITE_OFFERS = _struct(
     ("run_id", _S),
     ("company_name", _S),
@@ -86,6 +87,7 @@ TABLES = {
     "pay_methods": PAY_METHODS,
     "evidence_files": EVIDENCE_FILES,
     "site_offers": SITE_OFFERS,
+    "workbooks": WORKBOOKS,
 }
 
 # The seven raw quote columns every provider's scraper produces.
