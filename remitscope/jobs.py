@@ -265,8 +265,11 @@ def corridor_config_issues(spark, tables_dir):
 
 
 def plan_country_requests(spark, tables_dir):
+    """Requests that can be addressed; the other slots are stored as rejects with a reason."""
     t = _t(spark, tables_dir)
-    return requests.plan_country_requests(t.corridor_rows, t.countries_ref, t.iso_currency)
+    planned, rejects = requests.plan_country_requests(t.corridor_rows, t.countries_ref, t.iso_currency)
+    rejects.write.parquet(f"{fresh_dir(spark, 'plan_country_requests')}/rejects")
+    return planned
 
 
 # Offers and payments -------------------------------------------------------------------------

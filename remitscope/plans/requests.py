@@ -33,7 +33,7 @@ def plan_currency_requests(
     Offered receivers are cut at the sender's own currency, kept only when the
     pair is configured and its sender offered, and given the tickets of the
     pair's first configured row (or the default ticket).  Blank tickets are not
-    requested.
+    requested; a configured zero is.
     """
     configured = currency_by_numeric(corridor_rows, countries, currencies, overrides)
     pairs = same_currency_cutoff(offers, mode).join(
@@ -53,17 +53,23 @@ def plan_currency_requests(
     )
 
 
-def plan_country_requests(corridor_rows: DataFrame, countries: DataFrame, iso_currency: DataFrame) -> DataFrame:
-    """The requests of the provider addressed by country, one per corridor row and ticket slot.
+def plan_country_requests(
+    corridor_rows: DataFrame, countries: DataFrame, iso_currency: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """(requests, rejects) of the provider addressed by country, one per corridor row and ticket slot.
 
     Names are fuzzy-resolved to country codes, excluded senders skipped, the
     receiving currency looked up in the code workbook, blank and zero tickets
-    dropped; each request has its address and screenshot path.
+    dropped; each request has its address and screenshot path.  Slots that cannot
+    be addressed are rejects, with the missing part as ``reason``.
     """
     slots = request_urls(routed_request_slots(corridor_rows, countries, iso_currency))
-    return slots.select(
+    requests = slots.where("url is not null").select(
         "row_no", "slot", "send_iso2", "receive_iso2", "receive_currency", "ticket_size", "url",
         screenshot_path(
             F.lit(settings.ROUTED_PROVIDER), F.col("send_iso2"), F.col("receive_iso2"), F.col("ticket_size")
         ).alias("evidence_path"),
     )
+    reason = F.when(F.col("receive_iso2").isNull(), "unresolved receiver").otherwise("no single receiving currency")
+    rejects = slots.where("url is null").select("row_no", "slot", "send_iso2", "receive_iso2", "ticket_size", reason.alias("reason"))
+    return requests, rejects

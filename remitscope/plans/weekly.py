@@ -31,7 +31,7 @@ def weekly_comparison_run(spark: SparkSession, tables: Tables, out_dir: str, run
 
     Scraped quotes come from the captured pages; the anchor's quotes from the
     stored snapshots of the same runs.  Writes ``requests_currency``,
-    ``requests_country``, ``payments``, ``quotes``, ``rejects``, ``priced`` and
+    ``requests_country`` (and its rejects), ``payments``, ``quotes``, ``rejects``, ``priced`` and
     ``report`` under ``out_dir``; returns the stored report cells.
     """
 
@@ -43,8 +43,9 @@ def weekly_comparison_run(spark: SparkSession, tables: Tables, out_dir: str, run
         tables.currency_ref, tables.name_overrides,
     )
     write_partitioned(currency_plan, f"{out_dir}/requests_currency", ["run_id"])
-    country_plan = plan_country_requests(tables.corridor_rows, tables.countries_ref, tables.iso_currency)
+    country_plan, unaddressed = plan_country_requests(tables.corridor_rows, tables.countries_ref, tables.iso_currency)
     country_plan.write.mode("overwrite").parquet(f"{out_dir}/requests_country")
+    unaddressed.write.mode("overwrite").parquet(f"{out_dir}/requests_country_rejects")
     preferred_payment(scoped(tables.pay_methods)).write.mode("overwrite").parquet(f"{out_dir}/payments")
 
     known = F.col("company_name").isin(settings.LABELLED_PROVIDER, settings.ROUTED_PROVIDER)

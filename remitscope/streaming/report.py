@@ -11,7 +11,6 @@ its sheets and untouched runs keep their stored cells.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from remitscope import schemas, settings
@@ -19,7 +18,7 @@ from remitscope.operators.corridors import corridor_grid
 from remitscope.operators.report import report_cells
 from remitscope.plans.report import CELL_COLUMNS
 from remitscope.streaming.pricing import PRICED, PRICED_SCHEMA, pricing_handler
-from remitscope.streaming.runs import RunRecompute, run_stream, stream_table
+from remitscope.streaming.runs import RunRecompute, of_runs, run_stream, stream_table
 
 REPORT = "report"
 CELL_SCHEMA = T.StructType(
@@ -42,8 +41,8 @@ def report_handler(
     grid = corridor_grid(corridor_rows, countries)
     priced_path = handler.output_path(PRICED)
 
-    def relay(spark: SparkSession, runs: list[str]) -> dict[str, DataFrame]:
-        priced = spark.read.schema(PRICED_SCHEMA).parquet(priced_path).where(F.col("run_id").isin(runs))
+    def relay(spark: SparkSession, runs: DataFrame) -> dict[str, DataFrame]:
+        priced = of_runs(spark.read.schema(PRICED_SCHEMA).parquet(priced_path), runs)
         return {REPORT: report_cells(priced, grid).select(*CELL_COLUMNS)}
 
     handler.derived = relay

@@ -44,6 +44,15 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per
     return reader.parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
 
 
+def of_runs(table: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows of a run-partitioned table that belong to ``runs``, reading only those partitions.
+
+    ``runs`` has one short id per weekly run, about fifty for each year of history, so it
+    is small enough to broadcast even when a first batch brings all of it.
+    """
+    return table.join(F.broadcast(runs), "run_id", "left_semi")
+
+
 @dataclass
 class RunRecompute:
     """A ``foreachBatch`` handler that lands each batch and recomputes the runs it touches.
@@ -51,16 +60,17 @@ class RunRecompute:
     ``prepare`` maps the raw batch to the rows to land (it must keep ``run_id``);
     ``recompute`` maps all landed rows of the touched runs to named outputs,
     each written under ``state_dir/<name>`` partitioned as ``partition_by[name]``.
-    ``derived``, when given, maps the session and the touched run ids to further
-    outputs built from the outputs just written (read back, so nothing upstream
-    is computed twice); they are written the same way, after the others.
+    ``derived``, when given, maps the session and the touched runs (one column,
+    ``run_id``) to further outputs built from the outputs just written (read back,
+    so nothing upstream is computed twice); they are written the same way, after
+    the others.
     """
 
     state_dir: str
     prepare: Callable[[DataFrame], DataFrame]
     recompute: Callable[[DataFrame], dict[str, DataFrame]]
     partition_by: dict[str, list[str]]
-    derived: Callable[[SparkSession, list[str]], dict[str, DataFrame]] | None = None
+    derived: Callable[[SparkSession, DataFrame], dict[str, DataFrame]] | None = None
 
     def landed_path(self) -> str:
         return f"{self.state_dir}/{LANDED}"
@@ -69,19 +79,16 @@ class RunRecompute:
         return f"{self.state_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         prepared = self.prepare(batch).withColumn("batch_id", F.lit(int(batch_id)))
         write_partitioned(prepared, self.landed_path(), ["run_id", "batch_id"])
-        # A batch touches a handful of weekly runs; their ids become partition
-        # filters.  They are read from the raw batch so ``prepare`` runs once.
-        runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        if not runs:
-            return
-        landed = (
-            spark.read.schema(prepared.schema).parquet(self.landed_path())
-            .where(F.col("run_id").isin(runs))
-            .drop("batch_id")
-        )
+        landed = spark.read.schema(prepared.schema).parquet(self.landed_path())
+        # The ids come from the folder names of what was just landed, so ``prepare`` runs
+        # once; joined back, they prune the folders of all other runs.
+        runs = landed.where(F.col("batch_id") == int(batch_id)).select("run_id").distinct()
+        landed = of_runs(landed, runs).drop("batch_id")
         for name, out in self.recompute(landed).items():
             write_partitioned(out, self.output_path(name), self.partition_by[name])
         if self.derived is not None:
