@@ -27,6 +27,11 @@ def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
+def _stays_letters(word: str) -> bool:
+    """Whether a word has only letters after it is normalised and lowered too; some come apart into letter and mark."""
+    return word.isalpha() and "İ" not in word and unicodedata.normalize("NFC", word).isalpha()
+
+
 class _Words(dict):
     """Word to packed ids; a word not held yet is encoded on first use."""
 
@@ -36,10 +41,10 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         stem = word[:-1]
-        if word[-1] in ".," and stem.isalpha():
+        if word[-1] in ".," and _stays_letters(stem):
             return self[stem] + self[word[-1]]
-        # the tokenizer lowers letter by letter: no final sigma, and a dotted capital I becomes two characters
-        if word.isalpha() and "Σ" not in word and "İ" not in word:
+        # the tokenizer lowers letter by letter and knows no final sigma
+        if _stays_letters(word) and "Σ" not in word:
             if (low := word.lower()) != word:
                 return self[low]
             # a single piece: the model alone gives the ids

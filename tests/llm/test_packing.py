@@ -8,10 +8,14 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from remitscope.llm.packing import packed_windows
+from remitscope.llm.word_cache import WordEncoder
 
+#: Letters that the tokenizer takes apart into a letter and a mark, which then joins the punctuation.
+COME_APART = ["\u0130", "\u0130.", "a\u0130,", "\u09dd", "\u0b5d.", "x\u0a59y", "e\u0301.", "\u03a3.", "\u0391\u03a3"]
 SCHEMA = "doc_id long, text string, source string, queue string, ids string"
 
 
@@ -19,6 +23,13 @@ def _tokenizer() -> str:
     return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
+def test_letters_that_come_apart():
+    encoder, plain = WordEncoder.of(_tokenizer()), Tokenizer.from_str(_tokenizer())
+    texts = [*COME_APART, " ".join(COME_APART)]
+    found = [np.frombuffer(ids, encoder.kind).tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_every_token_has_one_place(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "source")
     odd = [(-1, None, None), (-2, "", "src0"), (-3, "ΑΣ İ <|endoftext|> it's\tК é", "b"), (-4, "a " * 9000, None)]
