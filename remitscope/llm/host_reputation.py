@@ -43,22 +43,31 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
+def _content(text: Column) -> Column:
+    """A hash of the whole text without white space."""
+    return F.xxhash64(F.regexp_replace(text, r"\s+", ""))
+
+
+def article_text(html: Column) -> Column:
+    """What a page's article says below its heading, without markup; empty without an article."""
+    text = F.regexp_extract(html, r"(?is)<article\b[^>]*>(.*?)</article\s*>", 1)
+    text = F.regexp_replace(text, r"(?is)<h1\b.*?</h1\s*>|<[^>]*>", "")
+    for mark, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(mark), F.lit(sign))
+    return text
+
+
 def labelled_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """url and ``bad`` (0 or 1) of the pages whose heading opens a labelled document.
+    """url and ``bad`` (0 or 1) of the pages whose article is the text of a labelled document.
 
-    Page and document are matched on the heading, which holds the first characters of the
-    text.  A document is bad when it is toxic or of low quality; where documents with one
-    opening disagree, the majority counts.
+    Whole texts are compared, white space aside.  A document is bad when it is toxic or of
+    low quality; where documents with the same text disagree, the majority counts.
     """
-    opening = lambda text: F.xxhash64(F.regexp_replace(F.substring(text, 1, 50), r"\s+", " "))
     bad = F.greatest(1 - F.col("quality"), F.col("toxic"))
     known = labels.where("quality is not null or toxic is not null").select("doc_id", bad.alias("bad"))
-    known = docs.where(F.length("text") >= 50).select("doc_id", opening(F.col("text")).alias("opening")).join(known, "doc_id")
-    known = known.groupBy("opening").agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
-    heading = F.regexp_extract("html", r"(?s)<h1>(.*?)</h1>", 1)
-    for mark, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&amp;", "&")):
-        heading = F.replace(heading, F.lit(mark), F.lit(sign))
-    return pages.select("url", opening(heading).alias("opening")).join(known, "opening").select("url", "bad")
+    known = docs.where(F.col("text").rlike(r"\S")).select("doc_id", _content(F.col("text")).alias("content")).join(known, "doc_id")
+    known = known.groupBy("content").agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
+    return pages.select("url", _content(article_text(F.col("html"))).alias("content")).join(known, "content").select("url", "bad")
 
 
 def _posterior(bad: Column, seen: Column, mean: Column, strength: float) -> Column:
@@ -103,12 +112,13 @@ def domain_of(host: Column) -> Column:
     return F.substring_index(host, ".", -2)
 
 
-def url_verdicts(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], tolerated: float = 0.25) -> DataFrame:
+def url_verdicts(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], tolerated: float = 0.5) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url): page_id, host, path, rule, verdict, bad_share.
 
     ``outcomes`` has url and bad (0 or 1) of labelled pages.  The longest fitting rule
     decides; otherwise a page is blocked when the lower bound of its host's bad share is
-    above ``tolerated``.  Hosts without labels take their domain's estimate, then their
+    above ``tolerated``: by default, when surely most of its pages are bad.  A value near the
+    overall bad share would block ordinary hosts by chance.  Hosts without labels take their domain's estimate, then their
     suffix's.  A null url, or one without ``://``, has an empty host and path and is judged
     by the estimates alone.  Without outcomes nothing is blocked except by rule.
     """

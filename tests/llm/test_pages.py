@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from remitscope.llm.host_reputation import url_verdicts
+from remitscope.llm.host_reputation import labelled_outcomes, url_verdicts
 from remitscope.llm.language_id import page_languages, visible_text
 
 PAGES = "page_id long, url string, html string, host string, bad string"
@@ -32,6 +32,25 @@ def test_visible_text():
     assert visible_text("<p>a&amp;b</p><style>p{}</style><!-- <p>no</p> -->c").split() == ["a&b", "c"]
 
 
+def test_pages_take_the_label_of_their_whole_text(spark):
+    start = "The same first sixty characters open both of these two texts,"
+    docs = [(1, f"{start} good & well."), (2, f"{start} bad <b>."), (3, "Short\nheading, then\n\nmore text"), (4, f"{start} no label."), (5, " ")]
+    labels = [(1, 1, 0), (2, 0, 0), (3, 1, 1), (4, None, None), (5, 0, 1)]
+    page = "<html><h1>Site</h1><p>menu</p><article class='x'><h1>{}</h1><p><b>{}</article><footer>end</footer></html>"
+    texts = {"a": (start, f"{start} good &amp; well."), "b": (start, f"{start} bad <i>&lt;b&gt;</i>."), "c": ("Short", "Short<br>heading, then</p><p>more text"),
+             "d": (start, f"{start} no label."), "e": ("", "")}
+    pages = spark.createDataFrame([(i, u, page.format(*t), None, None) for i, (u, t) in enumerate(texts.items())], PAGES)
+    got = labelled_outcomes(pages, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert sorted(map(tuple, got.collect())) == [("a", 0), ("b", 1), ("c", 1)]
+
+
+def test_an_average_host_is_not_blocked(spark):
+    seen = [(f"http://h{h}.com/{i}", int(i % 100 < 26)) for h in range(3) for i in range(3000)]
+    outcomes = spark.createDataFrame(seen, "url string, bad int")
+    pages = spark.createDataFrame([(1, "http://h1.com/x", None, None, None)], PAGES)
+    assert [r.verdict for r in url_verdicts(pages, outcomes, {}).collect()] == ["allow"]
+
+
 def test_rules_and_reputation(spark):
     rules = {"org/": "allow", "a.org/es/": "block", "a.org/en/1": "block"}
     urls = ["http://x.a.ORG/es/1?q", "http://a.org/en/12#t", "http://a.org/en/2", "http://ba.org/es/", "http://bad.com/x", "http://good.com/x",
