@@ -39,7 +39,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of documents that fill each training window."""
+    """The pieces of documents that fill each training window, with their token ids."""
     return packed_windows(docs, tokenizer_text(), END_ID)
 
 

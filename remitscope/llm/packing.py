@@ -14,7 +14,6 @@ stored, and cut where their units and windows end; only the last window needs pa
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,7 +83,7 @@ def _encoded(tokenizer: str, end_id: int):
 
 def _cut(rounds: Rounds, window: int, kind: np.dtype):
     """Encoded documents with their queue number and place in the queue to pieces of windows."""
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,15 +113,12 @@ def _cut(rounds: Rounds, window: int, kind: np.dtype):
             tails = np.append(heads[1:], len(doc)) - 1
             doc, at, start, end = doc[heads], at[heads], start[heads], end[tails]
             start, end = start - place[doc], end - place[doc]
-            crcs, held, ids = [], -1, None
-            for d, a, b in zip(doc.tolist(), start.tolist(), end.tolist()):
-                if d != held:
-                    held, ids = d, np.frombuffer(batch.column(4)[d].as_buffer(), kind).astype("<u4")
-                crcs.append(zlib.crc32(ids[a:b]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(3).take(pa.array(doc)), *map(pa.array, (start, end - start, np.array(crcs, np.int64), size[doc], at // window, at % window))],
-                names,
-            )
+            # in order, the pieces are all ids of all documents
+            ids = np.frombuffer(b"".join(batch.column(4).to_pylist()), kind).astype("<u4")
+            ends = np.append(0, np.cumsum(end - start) * ids.itemsize).astype(np.int32)
+            ids = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+            columns = [batch.column(3).take(pa.array(doc)), pa.array(start), pa.array(end - start), ids]
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, (size[doc], at // window, at % window))], names)
 
     return run
 
@@ -141,8 +137,8 @@ def packed_windows(
     ``targets`` gives sources (None for null) their weight; without it, and for sources it
     leaves out, the weight is the source's share of all tokens.
 
-    Returns a row per piece: doc_id, start and length in the document's ids, ids_crc32,
-    doc_tokens, sequence_id (the window), offset (in it).  A null or empty text is its end
+    Returns a row per piece: doc_id, start and length in the document's ids, ids (packed as
+    little-endian 32-bit integers), doc_tokens, sequence_id (the window), offset (in it).  A null or empty text is its end
     id alone; repeated rows are packed as often as they occur; an empty table gives an
     empty result.
     """
@@ -170,5 +166,5 @@ def packed_windows(
     )
     return placed.mapInArrow(
         _cut(rounds, window, WordEncoder.kind_of(tokenizer)),
-        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
+        "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )

@@ -74,9 +74,14 @@ def text_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def with_digests(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ids_crc32, the checksum of their ids, in place of the ids."""
+    return pieces.select(*(F.crc32(c).alias("ids_crc32") if c == "ids" else c for c in pieces.columns))
+
+
 def token_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into windows of 2048 tokens at the corpus's source proportions."""
-    return packed_windows(_table(spark, tables_dir, "documents"), tokenizer_text(), END_ID)
+    """All documents packed into windows of 2048 tokens at the corpus's source proportions, with digests of their ids."""
+    return with_digests(packed_windows(_table(spark, tables_dir, "documents"), tokenizer_text(), END_ID))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from remitscope.llm.packing import packed_windows
+from remitscope.llm.queries import with_digests
 from remitscope.llm.word_cache import WordEncoder
 
 #: Letters that the tokenizer takes apart into a letter and a mark, which then joins the punctuation.
@@ -35,7 +36,10 @@ def test_every_token_has_one_place(spark, small_dir):
     odd = [(-1, None, None), (-2, "", "src0"), (-3, "ΑΣ İ <|endoftext|> it's\tК é", "b"), (-4, "a " * 9000, None)]
     docs = docs.union(spark.createDataFrame(odd, "doc_id long, text string, source string"))
     texts = {r.doc_id: r for r in docs.collect()}
-    got = packed_windows(docs, _tokenizer(), 1, 256, 64).collect()
+    packed = packed_windows(docs, _tokenizer(), 1, 256, 64)
+    got = packed.collect()
+    digests = {(r.doc_id, r.start): r.ids_crc32 for r in with_digests(packed).collect()}
+    assert len(digests) == len(got)
     encoder = Tokenizer.from_str(_tokenizer())
     pieces, windows = defaultdict(list), defaultdict(list)
     for r in got:
@@ -47,7 +51,8 @@ def test_every_token_has_one_place(spark, small_dir):
         at = 0
         for r in sorted(own, key=lambda r: r.start):
             assert r.start == at and r.doc_tokens == len(ids) and r.length > 0
-            assert r.ids_crc32 == zlib.crc32(ids[at : at + r.length].tobytes())
+            assert np.frombuffer(r.ids, "<u4").tolist() == ids[at : at + r.length].tolist()
+            assert digests[r.doc_id, r.start] == zlib.crc32(ids[at : at + r.length].tobytes())
             at += r.length
         assert at == len(ids)
     assert set(windows) == set(range(len(windows)))
