@@ -3,8 +3,11 @@
 Every source is a queue of tokens.  Queues are served by deficit round-robin: each round
 credits a queue with its share of a window, the queue sends whole units of ``unit`` tokens
 while its credit lasts, and what is left (the deficit) is carried into the next round.
-So each window holds the sources in proportion, to within a unit, and the error never adds
-up.  A queue that runs dry drops out and the others keep their order.
+Units are a small part of a window and the queues start with different parts of a credit,
+so that they don't all send their odd unit in the same round.  So each window holds the
+sources in proportion, to within a few units, and the error never adds up.  What a queue
+sends in a round stays together.  A queue that runs dry drops out and the others keep
+their order.
 
 What a queue has sent by the end of a round is a closed formula of the round number, so
 the position of any unit follows from the sources' totals alone: partitions are packed
@@ -26,6 +29,8 @@ from remitscope.llm.tables import stored
 from remitscope.llm.word_cache import WordEncoder
 
 _SHARES = 1 << 20
+#: Tokens that are cut into units at a time, but for a longer document.
+_AT_ONCE = 1_000_000
 
 
 class Rounds:
@@ -36,10 +41,11 @@ class Rounds:
         share = np.array(weights, float) / sum(weights)
         self.weights = np.maximum(1, np.round(share * _SHARES)).astype(np.int64)
         self.whole, self.unit, self.units = int(self.weights.sum()), unit, window // unit
+        self.start = np.arange(len(totals)) * self.whole // len(totals)
 
     def sent(self, rounds: np.ndarray) -> np.ndarray:
         """Tokens that each queue (columns) has sent by the end of each of ``rounds`` (rows)."""
-        units = rounds[:, None] * (self.units * self.weights) // self.whole
+        units = (rounds[:, None] * (self.units * self.weights) + self.start) // self.whole
         return np.minimum(units * self.unit, self.totals)
 
     def positions(self, queue: np.ndarray, unit: np.ndarray) -> np.ndarray:
@@ -49,7 +55,7 @@ class Rounds:
         for i in range(0, len(unit), step):
             q, u = queue[i : i + step], unit[i : i + step]
             credit = self.units * self.weights[q]
-            turn = -(-(u + 1) * self.whole // credit)
+            turn = -((self.start[q] - (u + 1) * self.whole) // credit)
             before, after = self.sent(turn - 1), self.sent(turn)
             ahead = np.cumsum(after - before, axis=1) - (after - before)
             own = np.arange(len(q))
@@ -81,14 +87,23 @@ def _encoded(tokenizer: str, end_id: int):
     return run
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_AT_ONCE`` tokens (column 2) at most."""
+    for batch in batches:
+        ends, at = np.cumsum(batch.column(2).to_numpy()), 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + _AT_ONCE, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def _cut(rounds: Rounds, window: int, kind: np.dtype):
     """Encoded documents with their queue number and place in the queue to pieces of windows."""
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _portions(batches):
             queue, place, size = (batch.column(i).to_numpy() for i in range(3))
             first, last = place // rounds.unit, (place + size - 1) // rounds.unit
             count = last - first + 1
@@ -128,7 +143,7 @@ def packed_windows(
     tokenizer: str,
     end_id: int,
     window: int = 2048,
-    unit: int = 512,
+    unit: int = 8,
     targets: dict[str | None, float] | None = None,
 ) -> DataFrame:
     """Every token of ``docs`` (doc_id, text, source) in exactly one place of one window.

@@ -71,6 +71,17 @@ def test_every_token_has_one_place(spark, small_dir):
         assert all(abs(sent[s] - (w + 1) * 256 * n / total) < 64 * len(tokens) for s, n in tokens.items())
 
 
+def test_each_window_shows_many_sources_in_proportion(spark):
+    sizes = {f"s{i}": 80 + 2 * i for i in range(20)}
+    rows = [(i, "one two three four " * 25, s, None, None) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    source = {r[0]: r[2] for r in rows}
+    windows = defaultdict(Counter)
+    for r in packed_windows(spark.createDataFrame(rows, SCHEMA), _tokenizer(), 1).collect():
+        windows[r.sequence_id][source[r.doc_id]] += r.length
+    for w in range(len(windows) - 2):
+        assert all(abs(windows[w][s] - 2048 * n / len(rows)) < 40 for s, n in sizes.items()), (w, windows[w])
+
+
 def test_targets_repeats_and_empty_table(spark):
     rows = [(1, "one two three four " * 50, "a", None, None)] * 4 + [(2, "five six " * 100, "b", None, None)] * 4
     docs = spark.createDataFrame(rows, SCHEMA)
