@@ -3,8 +3,10 @@
 Iterative proportional fitting: token totals per cell (source, language, topic) are
 scaled to the source targets, then to the language targets, then to the topic targets,
 and round again until all three hold.  A cell's weight over its tokens says how much of it
-the mixture wants; scaled so that the largest is one, that is the probability with which
-each of its documents is drawn.  Everything is DataFrame expressions; documents are never
+the mixture wants; scaled to the size of the mixture, that is the probability with which
+each of its documents is drawn.  A cell that has fewer tokens than the mixture wants is
+taken whole and the other cells are fitted again around it, so a rare value never decides
+how much of the rest is drawn.  Everything is DataFrame expressions; documents are never
 shuffled, only the table of cells is.
 """
 
@@ -27,6 +29,10 @@ TOPICS = {
 }
 #: Exponent that flattens observed shares into targets; topics keep theirs.
 TEMPER = {"source": 0.8, "lang": 0.8, "topic": 1.0}
+#: Part of all tokens that a mixture holds unless its size or targets are given.
+SIZE = 0.75
+#: Part of a mixture whose cells may be too scarce for the given targets without making it smaller.
+SCARCE = 0.01
 
 
 def topic_of(text: Column, topics: dict[str, list[str]]) -> Column:
@@ -39,7 +45,8 @@ def topic_of(text: Column, topics: dict[str, list[str]]) -> Column:
         return F.struct(hits.alias("n"), F.lit(topic).alias("topic"))
 
     best = F.array_max(F.array(*map(count, topics)))
-    return F.when(F.size(found) > 0, best["topic"]).otherwise(F.lit("general"))
+    # never null, or a join on it would work out every topic once more to filter nulls
+    return F.coalesce(F.when(F.size(found) > 0, best["topic"]), F.lit("general"))
 
 
 def _with_cells(docs: DataFrame, topics: dict[str, list[str]]) -> DataFrame:
@@ -53,6 +60,15 @@ def _with_cells(docs: DataFrame, topics: dict[str, list[str]]) -> DataFrame:
     })
 
 
+def _sweep(cells: DataFrame, most: Column | None = None) -> DataFrame:
+    """Scale ``weight`` to the targets of each dimension in turn, to ``most`` at the most."""
+    for d in DIMENSIONS:
+        held = F.sum("weight").over(Window.partitionBy(f"_{d}"))
+        scaled = F.when(held > 0, F.col("weight") * F.col(f"target_{d}") / held).otherwise(F.lit(0.0))
+        cells = cells.withColumn("weight", scaled if most is None else F.least(scaled, most))
+    return cells
+
+
 def raked(cells: DataFrame, targets: dict[str, dict[str | None, float]], tolerance: float = 1e-6) -> DataFrame:
     """Scale ``weight`` of ``cells`` (_source, _lang, _topic, tokens) until each dimension has its target shares.
 
@@ -76,9 +92,7 @@ def raked(cells: DataFrame, targets: dict[str, dict[str | None, float]], toleran
     now = stored(now, "mixture-cells")
     for _ in range(20):
         for _ in range(5):
-            for d in DIMENSIONS:
-                held = F.sum("weight").over(Window.partitionBy(f"_{d}"))
-                now = now.withColumn("weight", F.when(held > 0, F.col("weight") * F.col(f"target_{d}") / held).otherwise(F.lit(0.0)))
+            now = _sweep(now)
         now = stored(now, "mixture-cells")
         gaps = [F.abs(F.sum("weight").over(Window.partitionBy(f"_{d}")) - F.col(f"target_{d}")) for d in DIMENSIONS]
         gap = now.select(reduce(F.greatest, gaps).alias("gap")).agg(F.max("gap")).first()[0]
@@ -87,16 +101,55 @@ def raked(cells: DataFrame, targets: dict[str, dict[str | None, float]], toleran
     return now
 
 
+def _size_that_meets(fitted: DataFrame) -> float:
+    """The largest part of all tokens that has the fitted shares, cells of ``SCARCE`` in all aside."""
+    rate = F.col("weight") / F.col("tokens")
+    scarcest = Window.partitionBy(F.lit(0)).orderBy(F.desc(rate))
+    cells = fitted.select(rate.alias("rate"), "tokens", F.sum("weight").over(scarcest).alias("reached"))
+    found = cells.agg(F.max(F.when(F.col("reached") > SCARCE, F.col("rate"))).alias("top"), F.sum("tokens").alias("tokens")).first()
+    return min(1.0, 1 / (found["top"] * found["tokens"])) if found["top"] else 1.0
+
+
+def sized(fitted: DataFrame, size: float, tolerance: float = 1e-6) -> DataFrame:
+    """Add ``_probability`` to fitted cells so that ``size`` of all tokens is drawn in expectation.
+
+    Cells too scarce for their weight get 1; the others are swept again with those held
+    there, so that they still meet the targets as far as the tokens allow.
+    """
+    every = Window.partitionBy(F.lit(0))
+    most = F.col("tokens") / (F.sum("tokens").over(every) * size)
+    now = fitted.withColumn("_most", most)
+    over = now.agg(F.max(F.col("weight") / F.col("_most"))).first()[0] or 0.0
+    for _ in range(20 if over > 1 + tolerance else 0):
+        for _ in range(4):
+            now = _sweep(now, F.col("_most"))
+        now = stored(_sweep(now.withColumn("_last", F.col("weight")), F.col("_most")), "mixture-cells")
+        moved = now.agg(F.max(F.abs(F.col("weight") - F.col("_last")))).first()[0]
+        now = now.drop("_last")
+        if moved < tolerance:
+            break
+    # one factor for all cells that are not taken whole makes up the size: the largest over
+    # all numbers of whole cells, scarcest first
+    scarcest = every.orderBy(F.desc(F.col("weight") / F.col("_most")), *(f"_{d}" for d in DIMENSIONS))
+    whole = F.coalesce(F.sum("_most").over(scarcest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    rest = F.sum("weight").over(scarcest.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    factor = F.max(F.when(F.col("_rest") > 0, (1 - F.col("_whole")) / F.col("_rest"))).over(every)
+    now = now.withColumn("_whole", whole).withColumn("_rest", rest).withColumn("_factor", factor)
+    return now.withColumn("_probability", F.least(F.lit(1.0), F.col("_factor") * F.col("weight") / F.col("_most")))
+
+
 def with_probabilities(
     docs: DataFrame,
     targets: dict[str, dict[str | None, float]] | None = None,
     topics: dict[str, list[str]] | None = None,
     seed: int = 29,
+    size: float | None = None,
 ) -> DataFrame:
     """``docs`` with _source, _lang, _topic, _tokens, _probability and _drawn.
 
     ``targets`` maps a dimension (source, lang, topic) to shares of tokens by value; None
-    stands for null.  Drawing depends on the row's id and text alone, so repeated rows are
+    stands for null.  ``size`` is the part of all tokens to draw: ``SIZE`` without it, or with
+    ``targets`` as much as has the shares they ask for.  Drawing depends on the row's id and text alone, so repeated rows are
     drawn together.  Columns named like those added are replaced.  An empty table gives an
     empty result.
     """
@@ -107,21 +160,26 @@ def with_probabilities(
     cells = stored(cells, "mixture-cells")
     if cells.count() <= 100_000:
         cells = cells.coalesce(1)
-    fitted = raked(cells, targets or {}).select(*keys, (F.col("weight") / F.col("tokens")).alias("_rate"))
-    top = fitted.agg(F.max("_rate")).first()[0] or 1.0
-    rates = stored(fitted.select(*keys, (F.col("_rate") / top).alias("_probability")), "mixture-rates")
+    fitted = raked(cells, targets or {})
+    if size is None:
+        size = _size_that_meets(fitted) if targets else SIZE
+    rates = stored(sized(fitted, size).select(*keys, "_probability"), "mixture-rates")
     drawn = unit_hash(F.col("doc_id"), F.col("text"), seed=seed) < F.col("_probability")
     return docs.drop("_probability").join(rates, keys).withColumn("_drawn", drawn)
 
 
-def mixture_weights(docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
+def mixture_weights(
+    docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = None, size: float | None = None
+) -> DataFrame:
     """One row per document: doc_id, source, lang, topic, tokens, probability, drawn."""
-    return with_probabilities(docs, targets).select(
+    return with_probabilities(docs, targets, size=size).select(
         "doc_id", "source", "lang", F.expr("substr(_topic, 2)").alias("topic"), F.col("_tokens").alias("tokens"),
         F.col("_probability").alias("probability"), F.col("_drawn").alias("drawn"),
     )
 
 
-def draw_mixture(docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
+def draw_mixture(
+    docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = None, size: float | None = None
+) -> DataFrame:
     """The documents drawn for the mixture, with the columns of ``docs``."""
-    return with_probabilities(docs, targets).where("_drawn").select(docs.columns)
+    return with_probabilities(docs, targets, size=size).where("_drawn").select(docs.columns)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from remitscope.llm.mixing import draw_mixture, mixture_weights
+from remitscope.llm.mixing import SIZE, draw_mixture, mixture_weights
 
 SCHEMA = "doc_id long, text string, source string, lang string, tokens string, probability string"
 
@@ -37,6 +37,20 @@ def test_targets_hold_in_expectation(spark):
     assert left.columns == docs.columns and left.count() == drawn
 
 
+def test_a_rare_value_is_kept_whole_and_shrinks_nothing(spark):
+    rows = [(i, "word " * 20, "ab"[i % 4 == 0], "en" if i % 5 else "fr", None, None) for i in range(20_000)]
+    rare = (-1, "word " * 20, "a", "xx", None, None)
+    plain, mixed = (mixture_weights(spark.createDataFrame(r, SCHEMA)).collect() for r in (rows, [*rows, rare]))
+    part = [sum(r.tokens * r.probability for r in got) / sum(r.tokens for r in got) for got in (plain, mixed)]
+    assert part == pytest.approx([SIZE, SIZE], abs=1e-4)
+    assert [(r.probability, r.drawn) for r in mixed if r.lang == "xx"] == [(1.0, True)]
+    before = {(r.source, r.lang): r.probability for r in plain}
+    assert all(r.probability == pytest.approx(before[r.source, r.lang], abs=2e-3) for r in mixed if r.lang != "xx")
+    # a target for one dimension doesn't let the rare value of another decide either
+    aimed = mixture_weights(spark.createDataFrame([*rows, rare], SCHEMA), {"source": {"a": 0.7, "b": 0.3}}).collect()
+    assert sum(r.tokens * r.probability for r in aimed) / sum(r.tokens for r in aimed) > 0.6
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(None, None, None, None, None, None), (1, "", "a", None, None, None), (1, "", "a", None, None, None)]
     got = mixture_weights(spark.createDataFrame(rows, SCHEMA)).collect()
