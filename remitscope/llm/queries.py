@@ -14,6 +14,7 @@ from remitscope.llm.host_reputation import labelled_outcomes, url_verdicts
 from remitscope.llm.language_id import page_languages
 from remitscope.llm.mixing import mixture_weights
 from remitscope.llm.packing import packed_windows
+from remitscope.llm.piece_codec import piece_ids, piece_texts
 from remitscope.llm.quality import quality_scores
 from remitscope.llm.sharding import interleaved_shards
 from remitscope.llm.simhash import near_duplicates
@@ -32,6 +33,11 @@ def tokenizer_text(name: str = "word_bpe_49k.json") -> str:
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def piece_model(name: str = "piece_bpe_32k.model") -> bytes:
+    """A sentencepiece model, from the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -97,3 +103,13 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in two bits at most."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    model = piece_model()
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return piece_texts(piece_ids(_table(spark, tables_dir, "documents"), model), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
