@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from remitscope.llm.embedding_links import near_vectors
 from remitscope.llm.exact_dedup import exact_duplicates
+from remitscope.llm.filter_audit import filter_interactions
 from remitscope.llm.host_reputation import labelled_outcomes, url_verdicts
 from remitscope.llm.language_id import page_languages
 from remitscope.llm.mixing import mixture_weights
@@ -18,6 +19,7 @@ from remitscope.llm.piece_codec import piece_ids, piece_texts
 from remitscope.llm.quality import quality_scores
 from remitscope.llm.sharding import interleaved_shards
 from remitscope.llm.simhash import near_duplicates
+from remitscope.llm.token_alignment import aligned_documents
 from remitscope.llm.token_counts import piece_counts
 
 #: Explicit decisions on addresses, ahead of the hosts' reputation.
@@ -105,6 +107,20 @@ def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with digests of the groups they form."""
+    def digest(groups):
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    docs = _table(spark, tables_dir, "documents")
+    return aligned_documents(docs, tokenizer_text("byte_bpe_50k.json"), piece_model(), digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language in every order of applying them."""
+    return filter_interactions(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text that they decode to."""
     model = piece_model()
