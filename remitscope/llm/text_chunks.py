@@ -39,13 +39,13 @@ class Kept(dict):
         return made
 
 
-def portions(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` with about ``PORTION`` bytes of the text in ``column`` at a time, one row at least."""
+def portions(batch: pa.RecordBatch, column: int, size: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` with about ``size`` bytes of the text in ``column`` at a time, one row at least."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + PORTION, "right")))
+        to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
         yield batch.slice(at, to - at)
         at = to
 

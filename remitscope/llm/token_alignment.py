@@ -23,12 +23,16 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from remitscope.llm.tables import on_workers, stored
-from remitscope.llm.text_chunks import KEPT, gathered, portions, spaced_chunks
+from remitscope.llm.text_chunks import gathered, portions, spaced_chunks
 from remitscope.llm.word_cache import _HIDDEN
 from remitscope.operators.sizing import broadcast_if_small
 
 #: Linked pairs of ids that may be broadcast, at about 50 bytes each; the vocabularies bound their number.
 BROADCAST_PAIRS = 1_000_000
+#: Aligned chunks that a Python worker keeps, about 350 bytes each.
+KEPT = 400_000
+#: Bytes of text that are aligned at a time; their links take some twenty times as much.
+PORTION = 3_000_000
 
 _LINKS = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
 
@@ -137,7 +141,7 @@ def aligned_texts(texts: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner.of(tokenizer, model)
         for batch in batches:
-            for part in portions(batch, 2):
+            for part in portions(batch, 2, PORTION):
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *aligner.align(part.column(2))], names)
 
     return on_workers(texts).select("text_key", "copies", "text").mapInArrow(
