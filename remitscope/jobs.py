@@ -15,7 +15,7 @@ from remitscope import settings
 from remitscope.functions.amounts import parse_amount
 from remitscope.operators import analytics, corridors, countries, offers, pages, payments, quotes, report, workbook_corridors
 from remitscope.operators.pages import RAW_QUOTE_OUTPUT
-from remitscope.plans import backfill, comparison, page_quotes, requests, weekly
+from remitscope.plans import backfill, comparison, page_quotes, requests, weekly, workbooks
 from remitscope.plans import report as report_plan
 from remitscope.sources import sinks, snapshots
 from remitscope.sources.tables import Tables
@@ -59,12 +59,6 @@ def _orbit_layout(t: Tables, layout: str) -> DataFrame:
     return pages.parse_captures(pages.spread_pages(caps.where(pages.route_layout("final_url") == layout)))
 
 
-def _stored(spark: SparkSession, df: DataFrame, job: str, partition_by: list[str]) -> DataFrame:
-    path = fresh_dir(spark, job)
-    sinks.write_partitioned(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 # Quotes: filters, parsing and pricing ---------------------------------------------------
 
 
@@ -189,6 +183,17 @@ def load_corridor_workbooks(spark, tables_dir):
     return spark.read.schema(loaded.schema).parquet(f"{out}/corridors")
 
 
+def plan_requests_from_workbooks(spark, tables_dir):
+    """Each run's requests for the provider addressed by country, from the workbooks kept for the run."""
+    t = _t(spark, tables_dir)
+    return workbooks.workbook_requests(stored(parse_workbooks(t.workbooks), "workbook_rows"), t.countries_ref)
+
+
+def corridor_workbook_changes(spark, tables_dir):
+    """Requests added to and dropped from each corridor workbook since its previous version."""
+    return workbooks.workbook_changes(load_corridor_workbooks(spark, tables_dir), _t(spark, tables_dir).countries_ref)
+
+
 def scan_country_dims(spark, tables_dir):
     return countries.country_name_index(_t(spark, tables_dir).countries_ref)
 
@@ -396,13 +401,9 @@ def format_timestamps(spark, tables_dir):
 
 
 def stamp_metadata(spark, tables_dir):
-    """Provider, ticket and time attached to parsed page values of both providers.
-
-    The label/value provider keeps the requested ticket and the run's first
-    capture time; the routed provider keeps the page's ticket and its own time.
-    """
-    both, _ = page_quotes.page_quotes(_t(spark, tables_dir).page_captures)
-    return both.select("seq", "company_name", "ticket_size", "timestamp", "fx_rate_3", "service_fee")
+    """Provider, ticket and time attached to the values of every parsed page of both providers."""
+    known = F.col("company_name").isin(settings.LABELLED_PROVIDER, settings.ROUTED_PROVIDER)
+    return pages.stamp_metadata(page_quotes.parsed_pages(_t(spark, tables_dir).page_captures.where(known)))
 
 
 def _store_raw_quotes(spark, out, quotes_df, rejects_df):
@@ -462,15 +463,10 @@ def evidence_paths(spark, tables_dir):
 
 
 def evidence_bundle(spark, tables_dir, target_file_bytes: int = 128 << 20):
-    """Compact all screenshots into a few large Parquet files, each tied to its request."""
-    files = _t(spark, tables_dir).evidence_files
-    total = files.agg(F.sum("length").alias("b")).first()["b"] or 0
-    n_files = max(1, int(total // target_file_bytes) + 1)
-    bundle = analytics.evidence_parts(files)
+    """Pack all screenshots into a few large Parquet files, each tied to its request."""
     path = fresh_dir(spark, "evidence_bundle")
-    bundle.coalesce(n_files).write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select("path", "run_id", "company_name", "send_code", "receive_code", "ticket", "bytes", "empty")
+    sinks.write_packed(analytics.evidence_parts(_t(spark, tables_dir).evidence_files), path, "path", "bytes", target_file_bytes)
+    return spark.read.parquet(path).select("path", "run_id", "company_name", "send_code", "receive_code", "ticket", "bytes", "empty")
 
 
 def evidence_coverage(spark, tables_dir):
@@ -508,14 +504,14 @@ def column_widths(spark, tables_dir):
 
 def corridor_report(spark, tables_dir):
     t = _t(spark, tables_dir)
-    cells, _ = report_plan.corridor_report(_priced(t), t.corridor_rows, t.countries_ref)
-    return cells
+    return report.report_cells(_priced(t), _grid(t))
 
 
 def sink_report(spark, tables_dir):
-    t = _t(spark, tables_dir)
-    cells, _ = report_plan.corridor_report(_priced(t), t.corridor_rows, t.countries_ref)
-    return report_plan.store_report(spark, cells, fresh_dir(spark, "sink_report"))
+    """Publish the report of every run and return its cells as readers find them."""
+    t, path = _t(spark, tables_dir), fresh_dir(spark, "sink_report")
+    report_plan.publish_report(_priced(t), _grid(t), path)
+    return report_plan.published_report(spark, path).cells
 
 
 def weekly_comparison_run(spark, tables_dir, run_id: str | None = None):
@@ -621,6 +617,20 @@ def quote_outages(spark, tables_dir):
     return analytics.quote_outages(q)
 
 
+def outlying_rates(spark, tables_dir):
+    """Quotes whose rate is out of line with all rates of their currencies that week, as misread pages give."""
+    q = _quotes(_t(spark, tables_dir), "run_id", "company_name", "country_send", "country_receive", "fx_rate_3")
+    return analytics.outlying_rates(q.withColumn("fx_rate_3", parse_amount("fx_rate_3")))
+
+
+def audit_quotes_against_pages(spark, tables_dir):
+    """Published quotes of the scraped providers against the stored pages they should come from."""
+    t = _t(spark, tables_dir)
+    scraped = F.col("company_name").isin(settings.LABELLED_PROVIDER, settings.ROUTED_PROVIDER)
+    read, _ = page_quotes.page_quotes(t.page_captures)
+    return analytics.audit_quotes(quotes.parse_amounts(_quotes(t).where(scraped)), quotes.parse_amounts(read))
+
+
 def unanswered_requests(spark, tables_dir):
     """Requests of each run that ended without a quote: the list to capture again."""
     captures = _t(spark, tables_dir).page_captures

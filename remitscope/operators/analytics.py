@@ -19,6 +19,7 @@ from remitscope.operators.sizing import broadcast_if_small
 from remitscope.storage import stored
 
 QUOTE_KEY = ["run_id", "country_send", "country_receive", "ticket_size"]
+AUDIT_KEY = ["run_id", "company_name", "country_send", "country_receive", "ticket_size"]
 
 
 def first_per_provider(priced: DataFrame, key=QUOTE_KEY) -> DataFrame:
@@ -303,3 +304,47 @@ def quote_outages(quotes: DataFrame) -> DataFrame:
     return gaps.select(
         *key, "first_missed", "last_missed", (F.col("_last") - F.col("_first") + 1).cast("bigint").alias("n_missed"), "resumed"
     )
+
+
+def outlying_rates(quotes: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Quotes whose rate is off the median of their market by more than ``tolerance`` either way.
+
+    ``quotes`` has seq, run_id, company_name, the two currencies and the parsed rate.  A market
+    is a run date and a pair of currencies, over all providers and tickets; null and zero rates
+    belong to none.  The exact median is a grouped aggregate that combines map-side as counts
+    of distinct rates, so a hot market is never sorted in one task.
+    """
+    market = ["run_date", "country_send", "country_receive"]
+    rated = quotes.where(F.col("fx_rate_3") != 0).withColumn("run_date", F.substring("run_id", 1, 10))
+    medians = rated.groupBy(*market).agg(F.median("fx_rate_3").alias("market_rate"), F.count(F.lit(1)).alias("n_rates"))
+    off = rated.join(medians, market).withColumn("deviation", F.col("fx_rate_3") / F.col("market_rate") - 1)
+    return off.where(F.abs("deviation") > tolerance).select(
+        "seq", "run_date", "company_name", "country_send", "country_receive", "fx_rate_3", "market_rate", "n_rates", "deviation"
+    )
+
+
+def audit_quotes(published: DataFrame, read: DataFrame) -> DataFrame:
+    """How the published quotes of each key stand against those read from its pages.
+
+    Both sides have the key columns of :data:`AUDIT_KEY` and parsed ticket, rate and fee.  A
+    published quote is confirmed when some page quote of its key has the same rate and fee.
+    Both sides are counted together by key and values, so no quote is ever paired with another.
+    """
+    quotes = [
+        side.where(F.col("ticket_size").isNotNull()).select(
+            *AUDIT_KEY, "fx_rate_3", "service_fee", F.lit(out).alias("_out"), F.lit(1 - out).alias("_read")
+        )
+        for side, out in ((published, 1), (read, 0))
+    ]
+    values = quotes[0].unionByName(quotes[1]).groupBy(*AUDIT_KEY, "fx_rate_3", "service_fee").agg(
+        F.sum("_out").alias("_out"), F.sum("_read").alias("_read")
+    )
+    counts = values.groupBy(*AUDIT_KEY).agg(
+        F.sum("_out").alias("n_quotes"), F.sum("_read").alias("n_page_quotes"),
+        F.sum(F.when(F.col("_read") > 0, F.col("_out")).otherwise(0)).alias("n_confirmed"),
+    )
+    verdict = (
+        F.when(F.col("n_page_quotes") == 0, "no_page").when(F.col("n_quotes") == 0, "not_published")
+        .when(F.col("n_confirmed") == F.col("n_quotes"), "confirmed").otherwise("contradicted")
+    )
+    return counts.withColumn("verdict", verdict)

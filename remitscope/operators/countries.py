@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.functions.text import normalise_name, similarity_score_sql
+from remitscope.functions.text import letter_masks, letters, masked_lcs_length_sql, normalise_name, similarity_sql
 from remitscope.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, with_table_array
 
 
@@ -90,17 +90,25 @@ def best_country_match(names: DataFrame, countries: DataFrame, name_col: str = "
     country table is attached to each name as one array of candidates (folded
     once by a scalar subquery; in chunks when the table is large, then the
     best of each chunk is combined per name), so each name is scored inside one
-    expression and no pair of rows is ever formed.
+    expression and no pair of rows is ever formed.  A candidate whose length alone
+    rules out a better score than the best so far is not compared.
     """
     table = countries.select(F.col("ord"), F.col("iso2"), normalise_name("name").alias("norm"))
+    table = table.withColumn("letters", letters("norm"))
     distinct = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    keyed = distinct.withColumn("a", normalise_name("name"))
+    # through a generator, so that both are worked out once per name and not within the loop over candidates
+    norm = normalise_name("name")
+    keyed = distinct.select("name", F.inline(F.array(F.struct(norm.alias("a"), letters(norm).alias("letters")))))
+    keyed = keyed.select("name", "a", F.explode(F.array(letter_masks("letters"))).alias("masks"))
     with_cands, chunked = with_table_array(keyed, table, "cands")
+    most = similarity_sql("least(length(a), length(c.norm))", "a", "c.norm")
+    score = similarity_sql(masked_lcs_length_sql("a", "masks", "c.norm", "c.letters"), "a", "c.norm")
     scored = with_cands.withColumn(
         "best",
         F.expr(
-            "array_max(transform(cands, c -> named_struct("
-            f"'score', {similarity_score_sql('a', 'c.norm')}, 'neg_ord', -c.ord, 'iso2', c.iso2)))"
+            "aggregate(cands, named_struct('score', -1, 'neg_ord', 0, 'iso2', CAST(NULL AS STRING)), (best, c) -> "
+            f"CASE WHEN {most} < best.score THEN best "
+            f"ELSE greatest(best, named_struct('score', {score}, 'neg_ord', -c.ord, 'iso2', c.iso2)) END)"
         ),
     )
     if chunked:

@@ -321,6 +321,31 @@ def drop_failed_corridors(staged: DataFrame) -> DataFrame:
     return staged.where(~F.col("corridor_failed"))
 
 
+def routed_values(layout: Column) -> Column:
+    """struct(ticket_size, fx_rate_3, service_fee) of a routed page, read by its layout; null for an unknown one."""
+    summary = F.when(layout == "summary", parse_summary_quotes(summary_text("summary_text")))
+    return summary.when(layout == "form", parse_form_quotes())
+
+
+def stamp_metadata(parsed: DataFrame) -> DataFrame:
+    """Provider, ticket and time attached to the values of every parsed page of both providers.
+
+    Pages of the label/value provider keep the requested ticket and take the first capture
+    time of their run; routed pages have a ticket and a time of their own.  Pages that give
+    no quote are stamped too, those of failed corridors included; values they lack are null.
+    """
+    columns = ["seq", "company_name", "ticket_size", "timestamp", "fx_rate_3", "service_fee"]
+    labelled = parsed.where(F.col("company_name") == settings.LABELLED_PROVIDER)
+    pairs, _ = pair_labels(page_tokens("labelled_text"))
+    paired = labelled.where("has_page").select("seq", "run_id", "ticket_size", pairs.alias("pairs"))
+    stamped = stamp_labelled(conform_quotes(paired), run_first_capture(labelled))
+    routed = parsed.where("has_page").where(F.col("company_name") == settings.ROUTED_PROVIDER)
+    routed = routed.select(
+        "seq", "company_name", format_local_timestamp("captured_at").alias("timestamp"), routed_values(route_layout()).alias("q")
+    )
+    return stamped.select(columns).unionByName(routed.select("seq", "company_name", "timestamp", "q.*").select(columns))
+
+
 def routed_quotes(parsed_orbit: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quotes, rejects) from parsed routed-provider captures.
 
@@ -329,11 +354,7 @@ def routed_quotes(parsed_orbit: DataFrame) -> tuple[DataFrame, DataFrame]:
     ('Error' counts as present).
     """
     staged = with_corridor_failure(parsed_orbit)
-    values = (
-        F.when(F.col("layout") == "summary", parse_summary_quotes(summary_text("summary_text")))
-        .when(F.col("layout") == "form", parse_form_quotes())
-    )
-    read = staged.withColumn("q", values).withColumns(
+    read = staged.withColumn("q", routed_values(F.col("layout"))).withColumns(
         {
             "page_ticket": F.col("q.ticket_size"),
             "fx_rate_3": F.col("q.fx_rate_3"),

@@ -10,6 +10,7 @@ from remitscope.functions.amounts import integer_part, plain_number_text
 from remitscope.operators.corridors import request_urls, routed_request_slots
 from remitscope.operators.countries import currency_by_numeric
 from remitscope.operators.offers import corridor_tickets, offered_corridors, same_currency_cutoff
+from remitscope.storage import stored
 
 
 def screenshot_path(provider, send, receive, ticket, run_id=None):
@@ -63,7 +64,8 @@ def plan_country_requests(
     dropped; each request has its address and screenshot path.  Slots that cannot
     be addressed are rejects, with the missing part as ``reason``.
     """
-    slots = request_urls(routed_request_slots(corridor_rows, countries, iso_currency))
+    # both results read the stored slots, so names are matched once
+    slots = stored(request_urls(routed_request_slots(corridor_rows, countries, iso_currency)), "request_slots")
     requests = slots.where("url is not null").select(
         "row_no", "slot", "send_iso2", "receive_iso2", "receive_currency", "ticket_size", "url",
         screenshot_path(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitscope import settings
+from remitscope.operators.corridors import corridor_grid
 from remitscope.operators.payments import preferred_payment
 from remitscope.operators.quotes import distinct_quotes, price_quotes
 from remitscope.plans.page_quotes import parse_once, quotes_from_parsed
-from remitscope.plans.report import corridor_report, store_report
+from remitscope.plans.report import publish_report, published_report
 from remitscope.plans.requests import plan_country_requests, plan_currency_requests
 from remitscope.sources.sinks import write_partitioned
 from remitscope.sources.tables import Tables
@@ -64,5 +65,5 @@ def weekly_comparison_run(spark: SparkSession, tables: Tables, out_dir: str, run
     write_partitioned(priced, f"{out_dir}/priced", ["run_id", "company_name"])
     stored = spark.read.schema(priced.schema).parquet(f"{out_dir}/priced")
 
-    cells, _ = corridor_report(stored, tables.corridor_rows, tables.countries_ref)
-    return store_report(spark, cells, f"{out_dir}/report")
+    publish_report(stored, corridor_grid(tables.corridor_rows, tables.countries_ref), f"{out_dir}/report")
+    return published_report(spark, f"{out_dir}/report").cells

@@ -1,52 +1,37 @@
 """The side-by-side report kept current from quote snapshots read as a stream.
 
 Each micro-batch re-prices the runs it touches (as :mod:`remitscope.streaming.pricing`
-does); then the report cells of those runs are laid out again from the stored
-priced rows and replace the runs' (run, sheet) partitions.  The layout of a run
-depends only on that run's quotes and the corridor grid, and every run with
-quotes keeps the labels of every grid slot, so re-laying a run rewrites all of
-its sheets and untouched runs keep their stored cells.
+does); then the report of those runs is laid out again from the stored priced
+rows and published (see :mod:`remitscope.plans.report`).  The layout of a run
+depends only on that run's quotes and the corridor grid, so untouched runs keep
+their report.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from remitscope import schemas, settings
 from remitscope.operators.corridors import corridor_grid
-from remitscope.operators.report import report_cells
-from remitscope.plans.report import CELL_COLUMNS
+from remitscope.plans.report import publish_report, published_report
 from remitscope.streaming.pricing import PRICED, PRICED_SCHEMA, pricing_handler
 from remitscope.streaming.runs import RunRecompute, of_runs, run_stream, stream_table
 
 REPORT = "report"
-CELL_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("sheet", T.StringType()),
-        T.StructField("row", T.IntegerType()),
-        T.StructField("col", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
 
 
 def report_handler(
     state_dir: str, corridor_rows: DataFrame, countries: DataFrame, anchor: str = settings.ANCHOR
 ) -> RunRecompute:
-    """Re-price the touched runs, then lay out their report cells from the stored priced rows."""
+    """Re-price the touched runs, then publish their report from the stored priced rows."""
     handler = pricing_handler(state_dir, anchor)
     grid = corridor_grid(corridor_rows, countries)
-    priced_path = handler.output_path(PRICED)
 
-    def relay(spark: SparkSession, runs: DataFrame) -> dict[str, DataFrame]:
-        priced = of_runs(spark.read.schema(PRICED_SCHEMA).parquet(priced_path), runs)
-        return {REPORT: report_cells(priced, grid).select(*CELL_COLUMNS)}
+    def publish(spark: SparkSession, runs: DataFrame) -> None:
+        priced = spark.read.schema(PRICED_SCHEMA).parquet(handler.output_path(PRICED))
+        publish_report(of_runs(priced, runs), grid, handler.output_path(REPORT))
 
-    handler.derived = relay
-    handler.partition_by[REPORT] = ["run_id", "sheet"]
+    handler.afterwards = publish
     return handler
 
 
@@ -61,4 +46,4 @@ def report_stream(
 
 def current_report(spark: SparkSession, state_dir: str) -> DataFrame:
     """The report cells as the stream has left them."""
-    return spark.read.schema(CELL_SCHEMA).parquet(f"{state_dir}/{REPORT}").select(*CELL_COLUMNS)
+    return published_report(spark, f"{state_dir}/{REPORT}").cells

@@ -60,17 +60,16 @@ class RunRecompute:
     ``prepare`` maps the raw batch to the rows to land (it must keep ``run_id``);
     ``recompute`` maps all landed rows of the touched runs to named outputs,
     each written under ``state_dir/<name>`` partitioned as ``partition_by[name]``.
-    ``derived``, when given, maps the session and the touched runs (one column,
-    ``run_id``) to further outputs built from the outputs just written (read back,
-    so nothing upstream is computed twice); they are written the same way, after
-    the others.
+    ``afterwards``, when given, is called with the session and the touched runs (one
+    column, ``run_id``) once the outputs are written, to bring up to date what is
+    built from them; like the rest it may run again for the same batch.
     """
 
     state_dir: str
     prepare: Callable[[DataFrame], DataFrame]
     recompute: Callable[[DataFrame], dict[str, DataFrame]]
     partition_by: dict[str, list[str]]
-    derived: Callable[[SparkSession, DataFrame], dict[str, DataFrame]] | None = None
+    afterwards: Callable[[SparkSession, DataFrame], None] | None = None
 
     def landed_path(self) -> str:
         return f"{self.state_dir}/{LANDED}"
@@ -91,9 +90,8 @@ class RunRecompute:
         landed = of_runs(landed, runs).drop("batch_id")
         for name, out in self.recompute(landed).items():
             write_partitioned(out, self.output_path(name), self.partition_by[name])
-        if self.derived is not None:
-            for name, out in self.derived(spark, runs).items():
-                write_partitioned(out, self.output_path(name), self.partition_by[name])
+        if self.afterwards is not None:
+            self.afterwards(spark, runs)
 
     def read_output(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.output_path(name))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
 
+from remitscope.functions.text import lcs_length_sql, letter_masks, letters, masked_lcs_length_sql
 from remitscope.operators.countries import fuzzy_country
 from remitscope.sources.tables import read_table
 from tests.frames import assert_same_rows
@@ -52,3 +54,14 @@ def test_fuzzy_country_matches_brute_force(spark, small_dir):
         rows.append(dict(row_no=r.row_no, send_iso2=s_iso, send_score=s_score, receive_iso2=r_iso, receive_score=r_score))
     got = fuzzy_country(corridors, countries).toPandas()
     assert_same_rows(got, pd.DataFrame(rows))
+
+
+def test_lengths_of_common_letters(spark):
+    """Both ways of measuring agree with the plain table, up to and past the letters that fit a long."""
+    rng = random.Random(2)
+    names = ["".join(rng.choices("abc é😀", k=k)) for k in (0, 1, 2, 7, 20, 61, 62, 63, 90) for _ in range(4)]
+    pairs = spark.createDataFrame([(a, b) for a in names for b in names], "a string, b string")
+    pairs = pairs.withColumn("masks", letter_masks(letters("a"))).withColumn("letters", letters("b"))
+    got = pairs.selectExpr("a", "b", f"{masked_lcs_length_sql('a', 'masks', 'b', 'letters')} AS n", f"{lcs_length_sql('a', 'b')} AS m")
+    for r in got.collect():
+        assert r.n == r.m == lcs(r.a, r.b), (r.a, r.b)

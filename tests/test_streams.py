@@ -80,7 +80,9 @@ def test_failed_capture_arriving_late_removes_its_corridor(spark, small_dir, tmp
 
 
 def test_report_refresh_equals_batch_report(spark, small_dir, tmp_path):
-    from remitscope.plans.report import CELL_COLUMNS, corridor_report
+    from remitscope.operators.corridors import corridor_grid
+    from remitscope.operators.report import report_cells
+    from remitscope.plans.report import CELL_COLUMNS
     from remitscope.streaming import report
 
     snaps = read_table(spark, small_dir, "quote_snapshots")
@@ -94,7 +96,7 @@ def test_report_refresh_equals_batch_report(spark, small_dir, tmp_path):
     # The late run's anchor quotes arrive in a later delivery: its sheets must be laid out again.
     snaps.where(late).write.mode("append").parquet(landing)
     report.report_stream(spark, landing, state, corridors, countries)
-    expected, _ = corridor_report(price_quotes(snaps), corridors, countries)
+    expected = report_cells(price_quotes(snaps), corridor_grid(corridors, countries))
     assert_same_rows(
         report.current_report(spark, state).toPandas(), expected.select(*CELL_COLUMNS).toPandas()
     )
