@@ -10,7 +10,10 @@ are more than ``eps`` apart is skipped with everything below it.  What remains i
 exactly, in double precision.
 
 Interval sizes are fixed whatever the data, so a dense cell is many intervals and never
-one task.  Links of a pair of intervals leave the task as counts and a forest.
+one task.  Pairs of intervals are compared in tiles, so that an interval is sent once for
+several others.  Links leave the task as counts and a forest.
+
+Vectors of different lengths never link; each length is joined for itself.
 """
 
 from __future__ import annotations
@@ -23,13 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope.llm.graph import components, local_roots
-from remitscope.llm.tables import stored
+from remitscope.llm.tables import on_workers, stored
 
 #: Principal axes that the grid and the boxes use.
 AXES = 6
 #: Vectors in an interval.
 INTERVAL = 2048
-#: Parts an interval of intervals is split into.
+#: Parts an interval of intervals is split into, and intervals on each side of a tile.
 _FAN = 8
 
 
@@ -39,16 +42,13 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """Vectors that can be compared, and their length (the most common one)."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Vectors that can be compared: vec_id, v, and their length as size."""
     values = F.transform("embedding", lambda v: v.cast("double"))
     finite = F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    good = vectors.select(F.col("vec_id").cast("long"), values.alias("v")).where(
+    return vectors.select(F.col("vec_id").cast("long"), values.alias("v"), F.size("embedding").alias("size")).where(
         F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists(values, lambda v: v != 0)
     )
-    common = good.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = common.n if common else 1
-    return good.where(F.size("v") == size), size
 
 
 def _principal_axes(good: DataFrame, size: int, axes: int) -> np.ndarray:
@@ -59,13 +59,18 @@ def _principal_axes(good: DataFrame, size: int, axes: int) -> np.ndarray:
         for batch in batches:
             x = _matrix(batch.column(0), size)
             total += x.T @ x
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["at", "s"])
-
-    sums = good.select("v").mapInArrow(moments, "at long, s double").groupBy("at").agg(F.sum("s").alias("s")).collect()
-    matrix = np.zeros(size * size)
-    for r in sums:
-        matrix[r["at"]] = r["s"]
-    _, vectors = np.linalg.eigh(matrix.reshape(size, size))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array([row.tobytes() for row in total])], ["at", "row"])
+
+    def added(group: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(row) for row in group["row"].to_pylist()], axis=0)
+        return pa.table({"at": group["at"][:1], "row": [total.tobytes()]})
+
+    # as many rows as a vector has components
+    parts = good.select("v").mapInArrow(moments, "at long, row binary").groupBy("at")
+    matrix = np.zeros((size, size))
+    for r in parts.applyInArrow(added, "at long, row binary").collect():
+        matrix[r["at"]] = np.frombuffer(r["row"])
+    _, vectors = np.linalg.eigh(matrix)
     return vectors[:, ::-1][:, :axes]
 
 
@@ -127,57 +132,89 @@ def _near_pairs(intervals: DataFrame, k: int, eps: float) -> DataFrame:
     return pairs
 
 
-def _compare(size: int, least: float):
-    """Pairs of packed intervals to (node, links, root): links found here and the smallest node they reach."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b, ids_a, x, ids_b, y in zip(*(c.to_pylist() for c in batch.columns)):
-                ids_a, ids_b = np.frombuffer(ids_a, np.int64), np.frombuffer(ids_b, np.int64)
-                x, y = np.frombuffer(x).reshape(-1, size), np.frombuffer(y).reshape(-1, size)
-                links_a, links_b, forest = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64), []
-                for i in range(0, len(x), 256):
-                    i_at, j_at = np.nonzero(x[i : i + 256] @ y.T >= least)
-                    other = ids_a[i + i_at] != ids_b[j_at]
-                    i_at, j_at = i_at[other] + i, j_at[other]
-                    if len(i_at):
-                        links_a += np.bincount(i_at, minlength=len(x))
-                        links_b += np.bincount(j_at, minlength=len(y))
-                        forest.append(np.stack(local_roots(ids_a[i_at], ids_b[j_at])))
-                if not forest:
-                    continue
-                nodes, roots = np.concatenate(forest, axis=1)
-                nodes, roots = local_roots(nodes, roots)
-                ids, links = (ids_a, links_a) if a == b else (np.concatenate([ids_a, ids_b]), np.concatenate([links_a, links_b]))
-                order = np.argsort(ids, kind="stable")
-                ends = np.searchsorted(ids[order], nodes, "right")
-                starts = np.searchsorted(ids[order], nodes, "left")
-                total = np.concatenate([[0], np.cumsum(links[order])])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(total[ends] - total[starts]), pa.array(roots)], ["node", "links", "root"])
+def _links(ids_a: np.ndarray, x: np.ndarray, ids_b: np.ndarray, y: np.ndarray, same: bool, least: float) -> tuple[np.ndarray, ...] | None:
+    """Linked nodes of two intervals, their links found here, and the smallest node that each reaches."""
+    links_a, links_b, forest = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64), []
+    for i in range(0, len(x), 256):
+        i_at, j_at = np.nonzero(x[i : i + 256] @ y.T >= least)
+        other = ids_a[i + i_at] != ids_b[j_at]
+        i_at, j_at = i_at[other] + i, j_at[other]
+        if len(i_at):
+            links_a += np.bincount(i_at, minlength=len(x))
+            links_b += np.bincount(j_at, minlength=len(y))
+            forest.append(np.stack(local_roots(ids_a[i_at], ids_b[j_at])))
+    if not forest:
+        return None
+    nodes, roots = local_roots(*np.concatenate(forest, axis=1))
+    ids, links = (ids_a, links_a) if same else (np.concatenate([ids_a, ids_b]), np.concatenate([links_a, links_b]))
+    order = np.argsort(ids, kind="stable")
+    ends, starts = (np.searchsorted(ids[order], nodes, side) for side in ("right", "left"))
+    total = np.concatenate([[0], np.cumsum(links[order])])
+    return nodes, total[ends] - total[starts], roots
+
+
+_FOUND = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
+
+
+def _compare(least: float):
+    """Packed intervals of a tile, each with those it is compared with, to (node, links, root)."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        held, partners = {}, {}
+        for at, ids, vectors, others in zip(*(tile[c].to_pylist() for c in ("interval", "ids", "vectors", "partners"))):
+            ids = np.frombuffer(ids, np.int64)
+            held[at] = ids, np.frombuffer(vectors).reshape(len(ids), -1)
+            partners.setdefault(at, []).extend(others)
+        found = [_links(*held[a], *held[b], a == b, least) for a, others in partners.items() for b in others]
+        found = [f for f in found if f is not None]
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+        return pa.table(list(map(pa.array, columns)), _FOUND)
 
     return run
 
 
+def _compared(packed: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Links of the given pairs (a <= b) of packed intervals."""
+    tile = [F.expr(f"{side} div {_FAN}").alias(f"tile_{side}") for side in "ab"]
+    left = pairs.groupBy(*tile, F.col("a").alias("interval")).agg(F.collect_list("b").alias("partners"))
+    right = pairs.select(*tile, F.col("b").alias("interval")).distinct().withColumn("partners", F.array().cast("array<long>"))
+    met = left.unionByName(right).join(packed.select("interval", "ids", "vectors"), "interval")
+    return met.groupBy("tile_a", "tile_b").applyInArrow(_compare(least), "node long, links long, root long")
+
+
+def _short_lengths(rare: DataFrame, least: float) -> DataFrame:
+    """Links of vectors whose length few others share: each length is a single interval."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, x = group["vec_id"].to_numpy(), _matrix(group["v"].combine_chunks(), group["size"][0].as_py())
+        found = _links(ids, x, ids, x, True, least) or [np.zeros(0, np.int64)] * 3
+        return pa.table(list(map(pa.array, found)), _FOUND)
+
+    return rare.groupBy("size").applyInArrow(compare, "node long, links long, root long")
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.9, interval: int = INTERVAL, axes: int = AXES) -> DataFrame:
     """Link vectors with a cosine of at least ``least`` and group what is linked.
 
     Returns one row per row of ``vectors`` (``vec_id``, ``embedding``; others are ignored):
     vec_id, n_links (other vectors linked directly), component_id (smallest vec_id
-    reachable, its own included), kept (vec_id = component_id).  Vectors that are null,
-    zero, not finite or not of the common length link with nothing.  Rows with the same
+    reachable, its own included), kept (vec_id = component_id).  Vectors of different lengths
+    don't link; those that are null, zero or not finite link with nothing.  Rows with the same
     vec_id count as one node and don't link with each other.  An empty table gives an
     empty result.
     """
-    good, size = _usable(vectors)
+    good = _usable(on_workers(vectors))
+    counts = stored(good.groupBy("size").agg(F.count(F.lit(1)).alias("n")), "vector-lengths")
+    found = stored(_short_lengths(good.join(counts.where(F.col("n") <= interval), "size"), least), "vector-links")
     eps = float(np.sqrt(2 - 2 * least))
-    top = _principal_axes(good, size, min(axes, size))
-    packed = _intervals(good, size, top, eps, interval)
-    pairs = stored(_near_pairs(packed, top.shape[1], eps), "grid-pairs")
-    rows = packed.select("interval", "ids", "vectors")
-    left, right = (rows.toDF(side, f"ids_{side}", f"vectors_{side}") for side in "ab")
-    met = pairs.join(left, "a").join(right, "b").select("a", "b", "ids_a", "vectors_a", "ids_b", "vectors_b")
-    met = met.repartition("a", "b")
-    found = stored(met.mapInArrow(_compare(size, least), "node long, links long, root long"), "vector-links")
+    # lengths with more than an interval of vectors: one for each model that made embeddings
+    for size in [r["size"] for r in counts.where(F.col("n") > interval).collect()]:
+        own = good.where(F.col("size") == size)
+        top = _principal_axes(own, size, min(axes, size))
+        packed = _intervals(own, size, top, eps, interval)
+        pairs = stored(_near_pairs(packed, top.shape[1], eps), "grid-pairs")
+        found = found.union(stored(_compared(packed, pairs, least), "vector-links"))
     links = found.groupBy(F.col("node").alias("vec_id")).agg(F.sum("links").alias("n_links"))
     groups = components(found.select("node", "root")).toDF("vec_id", "component_id")
     out = vectors.select(F.col("vec_id").cast("long")).join(links, "vec_id", "left").join(groups, "vec_id", "left")

@@ -146,13 +146,15 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     if ids.where("stay > 0").isEmpty():
         return rest
     part = stored(docs.join(ids.where("stay > 0"), same, "left_semi"), "repeated-ids")
-    text = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]", ""), 256)
-    stays = verdicts.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
-    first = Window.partitionBy("doc_id", "_text").orderBy(F.length("text").desc_nulls_last())
-    part = (
-        part.withColumn("_text", text)
-        .withColumn("_n", F.row_number().over(first))
-        .where("_n = 1")
-        .join(stays, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_sha")), "left_semi")
+    # the row travels whole, so that no column of it is in the way
+    text = F.coalesce("text", F.lit(""))
+    part = part.select(
+        F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.length(text).alias("chars"),
+        F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]", ""), 256).alias("sha"),
     )
-    return rest.unionByName(part.select(docs.columns))
+    stays = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha")).distinct()
+    first = Window.partitionBy("id", "sha").orderBy(F.desc("chars"))
+    part = part.withColumn("n", F.row_number().over(first)).where("n = 1").join(
+        stays, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("sha") == F.col("kept_sha")), "left_semi"
+    )
+    return rest.unionByName(part.select("row.*"))

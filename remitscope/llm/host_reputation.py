@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 
 from remitscope.llm.tables import stored
 
+#: Common suffixes of two labels under which anyone can register a domain.
+SUFFIXES = """
+ac.jp ac.kr ac.nz ac.uk ac.za blogspot.com co.id co.il co.in co.jp co.ke co.kr co.nz co.th co.uk co.za com.ar com.au com.bd
+com.br com.cn com.co com.eg com.hk com.mx com.my com.ng com.pe com.ph com.pk com.pl com.sa com.sg com.tr com.tw com.ua com.vn
+edu.au edu.cn github.io gitlab.io go.jp gov.au gov.br gov.cn gov.in gov.uk ltd.uk me.uk ne.jp net.au net.br net.cn net.nz net.uk
+netlify.app or.jp or.kr org.au org.br org.cn org.hk org.in org.nz org.tw org.uk org.za pages.dev plc.uk sch.uk vercel.app
+""".split()
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -43,9 +50,10 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
-def _content(text: Column) -> Column:
-    """A hash of the whole text without white space."""
-    return F.xxhash64(F.regexp_replace(text, r"\s+", ""))
+def _content(text: Column, *blank: Column) -> Column:
+    """A hash of the whole text without white space; ``blank`` tells texts without anything else apart."""
+    plain = F.regexp_replace(text, r"\s+", "")
+    return F.xxhash64(plain, *(F.when(plain == "", b) for b in blank))
 
 
 def article_text(html: Column) -> Column:
@@ -67,7 +75,9 @@ def labelled_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> D
     known = labels.where("quality is not null or toxic is not null").select("doc_id", bad.alias("bad"))
     known = docs.where(F.col("text").rlike(r"\S")).select("doc_id", _content(F.col("text")).alias("content")).join(known, "doc_id")
     known = known.groupBy("content").agg((F.avg("bad") > 0.5).cast("int").alias("bad"))
-    return pages.select("url", _content(article_text(F.col("html"))).alias("content")).join(known, "content").select("url", "bad")
+    # pages without an article match nothing, and don't meet in one place for it
+    own = _content(article_text(F.col("html")), F.concat(F.lit("blank "), F.coalesce("url", F.lit(""))))
+    return pages.select("url", own.alias("content")).join(known, "content").select("url", "bad")
 
 
 def _posterior(bad: Column, seen: Column, mean: Column, strength: float) -> Column:
@@ -105,11 +115,15 @@ def host_reputations(outcomes: DataFrame, bound: float = 1.645) -> tuple[DataFra
 
 
 def suffix_of(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    """What a host's registered domain is registered under, such as ``org`` or ``co.uk``."""
+    two = F.substring_index(host, ".", -2)
+    return F.when(two.isin(SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
 
 
 def domain_of(host: Column) -> Column:
-    return F.substring_index(host, ".", -2)
+    """The registered domain of a host: its suffix and one more label."""
+    two = F.substring_index(host, ".", -2)
+    return F.when(two.isin(SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
 
 
 def url_verdicts(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], tolerated: float = 0.5) -> DataFrame:
@@ -120,7 +134,8 @@ def url_verdicts(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], t
     above ``tolerated``: by default, when surely most of its pages are bad.  A value near the
     overall bad share would block ordinary hosts by chance.  Hosts without labels take their domain's estimate, then their
     suffix's.  A null url, or one without ``://``, has an empty host and path and is judged
-    by the estimates alone.  Without outcomes nothing is blocked except by rule.
+    by the estimates alone.  Repeated rows get equal verdicts.  Without outcomes nothing is
+    blocked except by rule.
     """
     hosts, domains, suffixes, mean = host_reputations(outcomes)
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.llm.host_reputation import domain_of, host_of, suffix_of
-from remitscope.llm.tables import stored, unit_hash
+from remitscope.llm.tables import on_workers, stored, unit_hash
 
-#: Documents of known language that likelihoods are counted from, at most.
+#: Documents of known language that likelihoods are counted from, about; all languages have an equal part.
 SAMPLE = 20_000
 #: Neighbouring byte pairs are far from independent: each counts for this part of one.
 TRUST = 0.2
@@ -43,9 +43,11 @@ def _pair_counts(text: str) -> np.ndarray:
 
 def pair_likelihoods(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and the log-likelihood of each byte pair in each, from ``text`` and ``lang`` of ``docs``."""
-    known = docs.where("lang is not null and text is not null")
-    part = min(1.0, sample / max(known.count(), 1))
-    chosen = known.where(unit_hash("doc_id", seed=3) < part).select("lang", "text")
+    known = docs.where("lang is not null and text is not null").select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
+    held = stored(known.groupBy("lang").agg(F.count(F.lit(1)).alias("held")), "languages")
+    # a language with few documents is read whole, so that none drops out of a large corpus
+    quota = max(1.0, sample / max(held.count(), 1))
+    chosen = known.join(held, "lang").where(unit_hash("doc_id", seed=3) < quota / F.col("held")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -56,11 +58,14 @@ def pair_likelihoods(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str],
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at)), pa.array(at), pa.array(counts[at])], ["lang", "pair", "n"])
 
-    # at most 65,536 sums for each language
-    sums = chosen.mapInArrow(count, "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n")).toPandas()
-    langs = sorted(sums["lang"].unique()) or ["und"]
+    # the model itself: at most 65,536 sums for each language, as columns
+    sums = on_workers(chosen).mapInArrow(count, "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n")).toArrow()
+    coded = sums["lang"].combine_chunks().dictionary_encode()
+    names = coded.dictionary.to_pylist()
+    langs = sorted(names) or ["und"]
     counts = np.full((len(langs), _PAIRS), 0.5)
-    counts[[langs.index(x) for x in sums["lang"]], sums["pair"].astype(int)] += sums["n"]
+    place = np.array([langs.index(x) for x in names], int)
+    counts[place[coded.indices.to_numpy()], sums["pair"].to_numpy()] += sums["n"].to_numpy()
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
@@ -75,8 +80,9 @@ def page_languages(pages: DataFrame, docs: DataFrame, strength: float = 5.0) ->
 
     ``docs`` (doc_id, text, lang) teaches the text likelihoods; without any the language is
     ``und``.  Pages without text are judged by the rest of the evidence.  ``declared`` is
-    the primary subtag of the markup's language, or null.  An empty table gives an empty
-    result.
+    the primary subtag of the markup's language, or null.  Of languages that are equally
+    likely the first by name is taken; repeated rows count as pages of their own and give equal
+    rows.  An empty table gives an empty result.
     """
     langs, likely = pair_likelihoods(docs)
     k = len(langs)
@@ -108,7 +114,10 @@ def page_languages(pages: DataFrame, docs: DataFrame, strength: float = 5.0) ->
     rows = texts
     for key, name in (("host", "h"), ("domain", "d"), ("suffix", "s"), ("declared", "m")):
         rows = rows.join(sums(key, name), F.coalesce(F.col(key), F.lit("")) == F.col(f"_{key}"))
-    others = lambda name: [F.greatest(F.col(f"{name}{i}") - F.col(f"p{i}"), F.lit(0.0)) for i in range(k)]
+
+    def others(name: str) -> list[Column]:
+        return [F.greatest(F.col(f"{name}{i}") - F.col(f"p{i}"), F.lit(0.0)) for i in range(k)]
+
     domains = _smoothed(others("d"), overall, strength)
     prior = _smoothed(others("h"), domains, strength)
     # P(suffix | language) and P(declared | language), up to factors that all languages share

@@ -181,5 +181,7 @@ def mixture_weights(
 def draw_mixture(
     docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = None, size: float | None = None
 ) -> DataFrame:
-    """The documents drawn for the mixture, with the columns of ``docs``."""
-    return with_probabilities(docs, targets, size=size).where("_drawn").select(docs.columns)
+    """The documents drawn for the mixture, with the columns of ``docs`` as they are."""
+    # the row travels whole, so that no column of it is in the way
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source", "lang")
+    return with_probabilities(rows, targets, size=size).where("_drawn").select("row.*")

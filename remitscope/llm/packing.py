@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitscope.llm.tables import stored
+from remitscope.llm.tables import on_workers, stored
 from remitscope.llm.word_cache import WordEncoder
 
 _SHARES = 1 << 20
@@ -158,7 +158,7 @@ def packed_windows(
     empty result.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), source.alias("queue"), F.col("text").cast("string"))
+    rows = on_workers(docs).select(F.col("doc_id").cast("long"), source.alias("queue"), F.col("text").cast("string"))
     encoded = stored(
         rows.mapInArrow(
             _encoded(tokenizer, end_id), "part long, queue string, before long, doc_id long, tokens long, ids binary"

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitscope.llm.tables import unit_hash, without_ids
+from remitscope.llm.tables import on_workers, unit_hash, without_ids
 
 #: Labelled documents that a model is fitted on, at most.
 SAMPLE = 20_000
@@ -195,7 +195,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AdditiveM
     known = labels.where(F.col("quality").isin(0, 1) & ~is_held_out(F.col("doc_id")))
     known = known.select("doc_id", "quality").distinct().orderBy(unit_hash("doc_id", seed=8), "doc_id", "quality").limit(sample)
     # at most ``sample`` ids and labels are sent to the executors
-    rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id")
+    rows = on_workers(docs).select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id")
     schema = "quality int, x array<double>"
     found = rows.select("text", F.col("quality").cast("int")).mapInArrow(
         _each_text(2, schema, lambda x: [pa.array(list(x), pa.list_(pa.float64()))]), schema
@@ -210,7 +210,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT, s
     """One row per row of ``docs``: doc_id, held_out, score, predicted (1 from ``accept`` on).
 
     Only ``doc_id`` and ``text`` are read.  Null, empty and blank texts all have the same
-    features and so the same score; an empty table gives an empty result.
+    features and so the same score, as do repeated rows; an empty table gives an empty result.
     """
     model = learn(docs, labels, sample)
     scored = docs.select(F.col("text").cast("string"), F.col("doc_id").cast("long")).mapInArrow(

@@ -50,14 +50,12 @@ def page_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 40 shards of equal row counts, each with the corpus's source mixture."""
+    """All documents in 40 shards of equal row counts, each with the corpus's source mixture, and what their texts weigh."""
+    sharded = interleaved_shards(_table(spark, tables_dir, "documents"), "source", ["doc_id"], 40)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = _table(spark, tables_dir, "documents").select(
-        "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    return interleaved_shards(rows, "source", ["doc_id", "text_crc32"], 40).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"),
-        F.lit(None).cast("int").alias("grown_shard"), "source",
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"), "source",
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.llm.graph import components, local_roots
-from remitscope.llm.tables import stored, without_ids
+from remitscope.llm.tables import on_workers, stored, without_ids
 
 SEED = 42
 #: Homes at one anchor that one task compares with copies of the same anchor.
@@ -88,7 +88,7 @@ def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             values = fingerprints(batch.column(1).to_pylist(), shingle).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "fp"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
+    texts = on_workers(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
     return texts.mapInArrow(run, "doc_id long, fp long")
 
 
@@ -110,6 +110,11 @@ def _anchors(part: Column, bits: int) -> tuple[Column, Column]:
     return flipped(part, s), F.when(s == 0, F.array(part)).otherwise(near)
 
 
+def _label(anchor: Column, part: int, parts: int, bits: int) -> Column:
+    """One number for an anchor of ``bits`` bits and the part of the fingerprint that it covers."""
+    return F.xxhash64(F.lit(part), anchor) if bits > 60 else anchor * parts + part
+
+
 def _linked(max_bits: int):
     """Sorted (anchor, deal, copy, fp, node) rows to forests of near fingerprints, one per anchor and deal."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -157,9 +162,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int, homes_per_task: int = HO
     for p in range(parts):
         part = F.shiftrightunsigned("fp", p * width).bitwiseAND(F.lit((1 << bits) - 1))
         home, near = _anchors(part, bits)
-        label = lambda anchor, p=p: F.xxhash64(F.lit(p), anchor) if bits > 60 else anchor * parts + p
-        h = prints.select(label(home).alias("anchor"), "fp", "node")
-        c = prints.select(F.explode(near).alias("anchor"), "fp", "node").withColumn("anchor", label(F.col("anchor")))
+        h = prints.select(_label(home, p, parts, bits).alias("anchor"), "fp", "node")
+        c = prints.select(F.explode(near).alias("anchor"), "fp", "node").withColumn("anchor", _label(F.col("anchor"), p, parts, bits))
         homes, copies = (h, c) if homes is None else (homes.union(h), copies.union(c))
     crowded = homes.groupBy("anchor").count().where(F.col("count") > homes_per_task)
     crowded = crowded.select("anchor", F.ceil(F.col("count") / homes_per_task).cast("int").alias("deals"))

@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitscope.llm.tables import on_workers
 from remitscope.llm.word_cache import WORDS, _HIDDEN, distinct_words
 
 _END = 256
@@ -107,7 +108,8 @@ def piece_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the text of a tokenizers JSON file with a byte-level vocabulary, a
     split pattern and a word-end suffix; pieces are its longest matches from the left, in
-    lower case.  Null and empty texts have none; an empty table gives an empty result.
+    lower case.  Null and empty texts have none; repeated rows give repeated rows; an empty
+    table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,5 +124,5 @@ def piece_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ["doc_id", "words", "pieces"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = on_workers(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(run, "doc_id long, words long, pieces long")

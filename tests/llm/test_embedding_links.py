@@ -39,5 +39,23 @@ def test_links_and_groups(spark):
                 assert (r.n_links, r.component_id, r.kept) == (near[r.vec_id].sum(), root[r.vec_id], root[r.vec_id] == r.vec_id)
 
 
+def test_every_length_is_linked(spark):
+    """Vectors of several lengths, common and rare, each against the cosines within its own length."""
+    rnd = np.random.default_rng(8)
+    vectors = {}
+    for size, count in ((12, 90), (5, 40), (3, 2), (7, 1)):
+        x = rnd.normal(size=(count, size))
+        x[count // 2 :] = x[: count - count // 2]  # every vector twice, but for the last length
+        vectors |= {len(vectors) + i: v for i, v in enumerate(x)}
+    rows = [(i, [float(c) for c in v], 0, None, None) for i, v in vectors.items()]
+    expected = {}
+    for i, v in vectors.items():
+        near = [j for j, w in vectors.items() if len(w) == len(v) and v @ w / np.sqrt((v @ v) * (w @ w)) >= 0.9]
+        expected[i] = len(near) - 1
+    got = near_vectors(spark.createDataFrame(rows, SCHEMA.replace("float", "double")), 0.9, 32).collect()
+    assert {r.vec_id: r.n_links for r in got} == expected
+    assert all((r.component_id == r.vec_id) == r.kept for r in got) and sum(r.kept for r in got) < len(rows)
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -53,6 +53,12 @@ def test_filter_keeps_one_row_of_each_text(spark):
     assert sorted(_plain(r.text) for r in left.collect()) == sorted(_expected(rows))
 
 
+def test_filter_leaves_all_columns_alone(spark):
+    rows = [(1, "a b", 7, "own", "x", 1), (1, "a b", 7, "own", "x", 1), (1, "ab", 8, "other", "y", 2), (2, "c", 9, None, "z", 3), (2, "d", 9, "t", "z", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _text string, sha string, n int")
+    assert sorted(map(tuple, drop_exact_duplicates(docs).collect())) == [rows[0], rows[3], rows[4]]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(docs).count() == 0

@@ -51,6 +51,13 @@ def test_a_rare_value_is_kept_whole_and_shrinks_nothing(spark):
     assert sum(r.tokens * r.probability for r in aimed) / sum(r.tokens for r in aimed) > 0.6
 
 
+def test_drawing_leaves_all_columns_alone(spark):
+    rows = [(i % 50, f"word {i}", "ab"[i % 2], "en", f"s{i}", i, "t", i, 0.5) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _source string, _lang int, _topic string, _tokens long, _probability double")
+    left = [tuple(r) for r in draw_mixture(docs).collect()]
+    assert 0 < len(left) < 100 and set(left) <= set(rows) and len(set(left)) == len(left)
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(None, None, None, None, None, None), (1, "", "a", None, None, None), (1, "", "a", None, None, None)]
     got = mixture_weights(spark.createDataFrame(rows, SCHEMA)).collect()

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from remitscope.llm.host_reputation import labelled_outcomes, url_verdicts
-from remitscope.llm.language_id import page_languages, visible_text
+import re
+
+import numpy as np
+import pytest
+
+from remitscope.llm.host_reputation import domain_of, labelled_outcomes, suffix_of, url_verdicts
+from remitscope.llm.language_id import TRUST, page_languages, pair_likelihoods, visible_text
 
 PAGES = "page_id long, url string, html string, host string, bad string"
 TEXT = {"en": "the house and the water of the thing that was with them", "de": "das haus und der wald ist nicht so schön wie die stadt"}
@@ -28,6 +33,44 @@ def test_evidence_is_combined(spark):
     assert page_languages(spark.createDataFrame([], PAGES), none).count() == 0
 
 
+def test_a_rare_language_is_kept(spark):
+    """One document in ten thousand is enough for a language to be found, however large the corpus."""
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{TEXT['en']} ', id) AS text", "'en' AS lang")
+    docs = docs.unionByName(spark.createDataFrame([(-1, TEXT["de"], "de"), (-2, TEXT["de"], "de")], docs.schema))
+    langs, likely = pair_likelihoods(docs, sample=200)
+    assert langs == ["de", "en"] and likely.shape == (2, 1 << 16)
+    pages = spark.createDataFrame([(i, f"http://h{i}.org/", f"<p>{TEXT[x] * (1 + 3000 * (i == 2))}</p>", None, None) for i, x in enumerate(("de", "en", "de"))], PAGES)
+    assert {r.page_id: r.lang for r in page_languages(pages, docs).collect()} == {0: "de", 1: "en", 2: "de"}
+
+
+def test_fusion_of_evidence_matches_plain_sums(spark):
+    """Probabilities against the same formulas worked out page by page."""
+    docs = spark.createDataFrame([(i, f"{TEXT[x]} {i}", x) for i in range(30) for x in TEXT], "doc_id long, text string, lang string")
+    html = "<html lang={}><p>{}</p></html>"
+    rows = [(i, f"http://{'ab'[i % 2]}.x.{('de', 'org')[i % 3 == 0]}/", html.format(("de", "en")[i % 4 == 0], TEXT["de" if i % 5 else "en"][: 3 + i]), None, None) for i in range(24)]
+    langs, likely = pair_likelihoods(docs)
+    keys, texts = [], []
+    for _, url, page, *_ in rows:
+        host = url[7:-1]
+        keys.append((host, host.split(".", 1)[1], host.rsplit(".")[-1], page[11:13]))
+        raw = np.frombuffer(re.sub(r"[\W\d_]+", " ", visible_text(page).lower()).encode(), np.uint8).astype(int)
+        texts.append(likely[:, raw[:-1] * 256 + raw[1:]].sum(axis=1) * TRUST)
+    texts = np.array(texts)
+    p = np.exp(texts - texts.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    overall = (p.sum(axis=0) + 1) / (p.sum() + len(langs))
+    expected = {}
+    for i, own in enumerate(keys):
+        host, domain, suffix, declared = (sum(p[j] for j, k in enumerate(keys) if j != i and k[n] == own[n]) for n in range(4))
+        smooth = [(x + 5 * overall) / (np.sum(x) + 5) for x in (domain, suffix, declared)]
+        log = texts[i] + np.log((host + 5 * smooth[0]) / (np.sum(host) + 5)) + sum(np.log(s / overall) for s in smooth[1:])
+        share = np.exp(log - log.max())
+        expected[i] = langs[int(log.argmax())], 1 / share.sum()
+    got = {r.page_id: (r.lang, r.probability) for r in page_languages(spark.createDataFrame(rows, PAGES), docs).collect()}
+    assert {i: x[0] for i, x in got.items()} == {i: x[0] for i, x in expected.items()}
+    assert [got[i][1] for i in range(24)] == pytest.approx([expected[i][1] for i in range(24)], rel=1e-6)
+
+
 def test_visible_text():
     assert visible_text("<p>a&amp;b</p><style>p{}</style><!-- <p>no</p> -->c").split() == ["a&b", "c"]
 
@@ -39,7 +82,9 @@ def test_pages_take_the_label_of_their_whole_text(spark):
     page = "<html><h1>Site</h1><p>menu</p><article class='x'><h1>{}</h1><p><b>{}</article><footer>end</footer></html>"
     texts = {"a": (start, f"{start} good &amp; well."), "b": (start, f"{start} bad <i>&lt;b&gt;</i>."), "c": ("Short", "Short<br>heading, then</p><p>more text"),
              "d": (start, f"{start} no label."), "e": ("", "")}
-    pages = spark.createDataFrame([(i, u, page.format(*t), None, None) for i, (u, t) in enumerate(texts.items())], PAGES)
+    rows = [(i, u, page.format(*t), None, None) for i, (u, t) in enumerate(texts.items())]
+    rows += [(9, "f", "<p>no article</p>", None, None), (9, None, "", None, None), (9, "g", None, None, None)]
+    pages = spark.createDataFrame(rows, PAGES)
     got = labelled_outcomes(pages, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
     assert sorted(map(tuple, got.collect())) == [("a", 0), ("b", 1), ("c", 1)]
 
@@ -66,3 +111,12 @@ def test_rules_and_reputation(spark):
     none = outcomes.limit(0)
     assert {r.verdict for r in url_verdicts(pages, none, {}).collect()} == {"allow"}
     assert url_verdicts(pages.limit(0), outcomes, rules).count() == 0
+
+
+def test_sites_under_one_suffix_are_apart(spark):
+    hosts = spark.createDataFrame([(h,) for h in ("www.a.co.uk", "b.co.uk", "x.a.org", "a.org", "co.uk", "org", "")], "h string")
+    got = [tuple(r) for r in hosts.select(suffix_of(hosts.h), domain_of(hosts.h)).collect()]
+    assert got == [("co.uk", "a.co.uk"), ("co.uk", "b.co.uk"), ("org", "a.org"), ("org", "a.org"), ("co.uk", "co.uk"), ("org", "org"), ("", "")]
+    outcomes = spark.createDataFrame([("http://www.bad.co.uk/1", 1)] * 60 + [(f"http://s{i}.co.uk/", 0) for i in range(200)], "url string, bad int")
+    pages = spark.createDataFrame([(i, u, None, None, None) for i, u in enumerate(("http://new.bad.co.uk/", "http://new.good.co.uk/"))], PAGES)
+    assert {r.page_id: r.verdict for r in url_verdicts(pages, outcomes, {}).collect()} == {0: "block", 1: "allow"}
