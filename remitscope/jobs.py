@@ -15,7 +15,7 @@ from remitscope import settings
 from remitscope.functions.amounts import parse_amount
 from remitscope.operators import analytics, corridors, countries, offers, pages, payments, quotes, report, workbook_corridors
 from remitscope.operators.pages import RAW_QUOTE_OUTPUT
-from remitscope.plans import backfill, comparison, page_quotes, requests, weekly, workbooks
+from remitscope.plans import backfill, comparison, page_quotes, report_workbooks, requests, weekly, workbooks
 from remitscope.plans import report as report_plan
 from remitscope.sources import sinks, snapshots
 from remitscope.sources.tables import Tables
@@ -514,6 +514,13 @@ def sink_report(spark, tables_dir):
     return report_plan.published_report(spark, path).cells
 
 
+def export_report_workbooks(spark, tables_dir):
+    """Write the report as one spreadsheet workbook per run, and return the quotes that these show."""
+    t, folder = _t(spark, tables_dir), fresh_dir(spark, "export_report_workbooks")
+    report_workbooks.export_workbooks(stored(_priced(t), "export_report_workbooks"), _grid(t), folder)
+    return report_workbooks.exported_quotes(spark, folder)
+
+
 def weekly_comparison_run(spark, tables_dir, run_id: str | None = None):
     """The weekly pipeline for one run, or for every run in the tables when ``run_id`` is None."""
     return weekly.weekly_comparison_run(spark, _t(spark, tables_dir), fresh_dir(spark, "weekly_comparison_run"), run_id)

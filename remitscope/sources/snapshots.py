@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.functions.timestamps import parse_local_timestamp
+from remitscope.storage import stored
 
 TYPED_COLUMNS = (
     "seq", "run_id", "source_file", "country_send", "country_receive", "company_name",
@@ -20,8 +21,9 @@ def type_snapshots(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     neither format go to the quarantine with reason 'bad_timestamp'; all other
     values stay text, sentinels included.
     """
-    # Repeats are whole-row copies: with ``distinct`` the time filters run before the shuffle.
+    # Repeats are whole-row copies.  Both results read the stored rows, so copies are removed once.
     distinct = snapshots.select(*TYPED_COLUMNS).distinct().withColumn("_ts", parse_local_timestamp("timestamp"))
+    distinct = stored(distinct, "snapshot_rows")
     typed = distinct.where(F.col("_ts").isNotNull()).withColumn("timestamp", F.col("_ts")).select(*TYPED_COLUMNS)
     quarantine = distinct.where(F.col("_ts").isNull()).drop("_ts").withColumn(
         "reason", F.lit("bad_timestamp")
