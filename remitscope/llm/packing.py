@@ -49,17 +49,21 @@ class Rounds:
         return np.minimum(units * self.unit, self.totals)
 
     def positions(self, queue: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        """Where in the packed stream the given units of the given queues start."""
-        out = np.empty(len(unit), np.int64)
+        """Where in the packed stream the given units of the given queues start.
+
+        What all queues have sent is worked out once for each round that occurs, not for each unit.
+        """
+        credit = self.units * self.weights[queue]
+        turns, turn = np.unique(-((self.start[queue] - (unit + 1) * self.whole) // credit), return_inverse=True)
+        order = np.argsort(turn, kind="stable")
         step = max(1, 1_000_000 // len(self.totals))
-        for i in range(0, len(unit), step):
-            q, u = queue[i : i + step], unit[i : i + step]
-            credit = self.units * self.weights[q]
-            turn = -((self.start[q] - (u + 1) * self.whole) // credit)
-            before, after = self.sent(turn - 1), self.sent(turn)
-            ahead = np.cumsum(after - before, axis=1) - (after - before)
-            own = np.arange(len(q))
-            out[i : i + step] = before.sum(axis=1) + ahead[own, q] + u * self.unit - before[own, q]
+        out = np.empty(len(unit), np.int64)
+        for i in range(0, len(turns), step):
+            before, after = self.sent(turns[i : i + step] - 1), self.sent(turns[i : i + step])
+            # the round starts after all that was sent before, and its queues take their turns in order
+            first = before.sum(axis=1, keepdims=True) + np.cumsum(after - before, axis=1) - after
+            at = order[slice(*np.searchsorted(turn[order], [i, i + step]))]
+            out[at] = first[turn[at] - i, queue[at]] + unit[at] * self.unit
         return out
 
 

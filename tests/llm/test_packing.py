@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from remitscope.llm.packing import packed_windows
+from remitscope.llm.packing import Rounds, packed_windows
 from remitscope.llm.queries import with_digests
 from remitscope.llm.word_cache import WordEncoder
 
@@ -24,6 +24,27 @@ def _tokenizer() -> str:
     return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
+def test_positions_are_those_of_a_round_robin():
+    """Every unit's place against queues that are served one after the other, round by round."""
+    rng = np.random.default_rng(6)
+    for queues in (1, 3, 40):
+        totals = rng.integers(1, 900, queues).tolist()
+        rounds = Rounds(totals, rng.random(queues) + 0.05, 64, 8)
+        expected, at, sent, deficit = {}, 0, [0] * queues, rounds.start.tolist()
+        while sum(sent) < sum(totals):
+            for q in range(queues):
+                deficit[q] += rounds.units * int(rounds.weights[q])
+                while deficit[q] >= rounds.whole:
+                    deficit[q] -= rounds.whole
+                    if sent[q] < totals[q]:
+                        expected[q, sent[q] // 8] = at
+                        at += min(8, totals[q] - sent[q])
+                        sent[q] = min(totals[q], sent[q] + 8)
+        keys = np.array(rng.permutation(list(expected)))
+        got = rounds.positions(keys[:, 0], keys[:, 1])
+        assert got.tolist() == [expected[tuple(k)] for k in keys.tolist()]
+
+
 def test_letters_that_come_apart():
     encoder, plain = WordEncoder.of(_tokenizer()), Tokenizer.from_str(_tokenizer())
     texts = [*COME_APART, " ".join(COME_APART)]
