@@ -2,7 +2,11 @@
 
 Each stage takes (spark, docs, tables_dir) and works on all that the stage before it kept:
 poor documents go, copies go, near copies go, the rest is drawn to the target mixture and
-packed.  All stages but the last return documents.
+packed.  All stages but the last return documents, with all their columns as they are.
+
+Null texts count as empty and are judged like any other text; null sources and languages are
+values of their own.  Of repeated rows one stays.  Rows without an id go only as exact copies
+or when the mixture leaves them out.  Empty tables give empty results.
 """
 
 from __future__ import annotations
