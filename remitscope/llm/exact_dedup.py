@@ -7,8 +7,10 @@ named in turn, halving the sequence, until every document is left with one name.
 documents end with the same name exactly when their texts are equal; no hash decides.
 
 The text crosses the network once.  Before that, equal blocks of one batch are combined
-into a single row that lists the documents holding them, so thousands of copies arrive
-as a few rows.  Later levels move integers only.
+into a single row that lists the documents holding them.  Only the block and a number meet
+the equal blocks of other batches; the lists stay apart and get the name by their number,
+so a text that a third of all documents share is a row for each batch and not for each of
+them.  Later levels move integers only.
 """
 
 from __future__ import annotations
@@ -58,16 +60,14 @@ def _combined_blocks(block_bytes: int):
 
 
 def _named_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """One row per block of each document, the block replaced by its name."""
+    """One row per batch and distinct block, the block replaced by its name, with the documents that hold it."""
     combined = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _combined_blocks(block_bytes), f"block binary, members array<struct<{_MEMBER.replace(' ', ':').replace(',:', ',')}>>"
     )
-    same = Window.partitionBy("block")
-    return (
-        combined.repartition("block")
-        .withColumn("at", F.monotonically_increasing_id())
-        .select(F.min("at").over(same).alias("name"), "members")
-    )
+    # numbered where they are stored, so that the numbers hold for every later read
+    combined = stored(combined.withColumn("at", F.monotonically_increasing_id()), "text-blocks")
+    names = combined.select("at", F.min("at").over(Window.partitionBy("block")).alias("name"))
+    return combined.select("at", "members").join(names, "at").select("name", "members")
 
 
 def _next_level(parts: DataFrame) -> DataFrame:

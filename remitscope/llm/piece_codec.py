@@ -28,7 +28,7 @@ from remitscope.llm.text_chunks import Kept, gathered, portions, spaced_chunks
 #: How vocabularies write a space.
 SPACE = "▁"
 #: Pairs of pieces whose test a Python worker keeps.
-PAIRS = 500_000
+PAIRS = 300_000
 
 _NEVER = float("-inf")
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Bytes of text that are cut at a time, but for a longer text.
 PORTION = 8_000_000
 #: Chunks kept by a Python worker from one batch to the next.
-KEPT = 1_000_000
+KEPT = 600_000
 #: Longer chunks are rare and not kept.
 _LONG = 64
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from remitscope.llm.mixing import SIZE, draw_mixture, mixture_weights
+from remitscope.llm.mixing import SIZE, draw_mixture, mixture_weights, raked
 
 SCHEMA = "doc_id long, text string, source string, lang string, tokens string, probability string"
 
@@ -51,6 +52,25 @@ def test_a_rare_value_is_kept_whole_and_shrinks_nothing(spark):
     assert sum(r.tokens * r.probability for r in aimed) / sum(r.tokens for r in aimed) > 0.6
 
 
+def test_raking_equals_plain_fitting(spark):
+    """Weights against a matrix that is scaled to one marginal after the other."""
+    rng = np.random.default_rng(1)
+    tokens = rng.integers(1, 1000, (3, 4, 2))
+    tokens[0, 1, 0] = tokens[2, 3, 1] = 0
+    shares = [np.array([0.5, 0.3, 0.2]), np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.6, 0.4])]
+    weight = tokens / tokens.sum()
+    for _ in range(500):
+        for axis, share in enumerate(shares):
+            other = tuple(a for a in range(3) if a != axis)
+            weight = weight * np.expand_dims(share / weight.sum(axis=other), other)
+    rows = [(*(f"={i}" for i in at), int(n)) for at, n in np.ndenumerate(tokens) if n]
+    cells = spark.createDataFrame(rows, "_source string, _lang string, _topic string, tokens long")
+    targets = {d: {str(i): float(x) for i, x in enumerate(s)} for d, s in zip(("source", "lang", "topic"), shares)}
+    got = {tuple(int(r[d][1:]) for d in ("_source", "_lang", "_topic")): r.weight for r in raked(cells.coalesce(1), targets, 1e-9).collect()}
+    assert len(got) == len(rows)
+    assert [got[at] for at in got] == pytest.approx([weight[at] for at in got], abs=1e-6)
+
+
 def test_drawing_leaves_all_columns_alone(spark):
     rows = [(i % 50, f"word {i}", "ab"[i % 2], "en", f"s{i}", i, "t", i, 0.5) for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _source string, _lang int, _topic string, _tokens long, _probability double")

@@ -120,3 +120,28 @@ def test_sites_under_one_suffix_are_apart(spark):
     outcomes = spark.createDataFrame([("http://www.bad.co.uk/1", 1)] * 60 + [(f"http://s{i}.co.uk/", 0) for i in range(200)], "url string, bad int")
     pages = spark.createDataFrame([(i, u, None, None, None) for i, u in enumerate(("http://new.bad.co.uk/", "http://new.good.co.uk/"))], PAGES)
     assert {r.page_id: r.verdict for r in url_verdicts(pages, outcomes, {}).collect()} == {0: "block", 1: "allow"}
+
+
+def test_estimates_borrow_from_the_level_above(spark):
+    """Shares of hosts, domains and suffixes against the same posterior worked out one by one."""
+    rng = np.random.default_rng(3)
+    hosts = {f"{h}.{d}.{s}": rng.random() for h in ("a", "b", "c") for d in ("x", "y") for s in ("org", "co.uk")}
+    seen = [(f"http://{h}/{i}", int(rng.random() < p)) for h, p in hosts.items() for i in range(int(rng.integers(1, 60)))]
+    counts = {h: np.array([sum(b for u, b in seen if f"//{h}/" in u), sum(f"//{h}/" in u for u, _ in seen)]) for h in hosts}
+    bad, n = sum(counts.values())
+    mean = (bad + 0.5) / (n + 1)
+    chance, within = mean * (1 - mean), n - len(hosts)
+    extra = max(sum(c[1] * (c[0] / c[1] - mean) ** 2 for c in counts.values()) - len(hosts) * chance, 0) / within
+    strength = min(max(chance / extra - 1, 2), 1000)
+
+    def share(end: str, prior: float) -> float:
+        own = sum(c for h, c in counts.items() if h.endswith(end))
+        return (own[0] + strength * prior) / (own[1] + strength)
+
+    expected = {}
+    for h in hosts:
+        domain, suffix = h.split(".", 1)[1], h.split(".", 2)[2]
+        expected[h] = share(h, share(f".{domain}", share(f".{suffix}", mean)))
+    pages = spark.createDataFrame([(i, f"http://{h}/", None, None, None) for i, h in enumerate(hosts)], PAGES)
+    got = {r.host: r.bad_share for r in url_verdicts(pages, spark.createDataFrame(seen, "url string, bad int"), {}).collect()}
+    assert [got[h] for h in hosts] == pytest.approx([expected[h] for h in hosts])
