@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from remitscope.functions.timestamps import parse_local_timestamp
 from remitscope.operators.sizing import broadcast_if_small
+from remitscope.storage import stored
 
 FIELDS = ("country_send", "country_receive", "company_name", "ticket_size", "timestamp", "fx_rate_3", "service_fee")
 
@@ -21,6 +22,7 @@ def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
     Values stay text as written, commas and line breaks in quotes included; empty fields
     are null.  ``timestamp`` is typed, null when it has neither known format.  Each file's
     heading tells its layout.  Columns that the folder names carry (``name=value``) are kept.
+    The files are parsed once; headings and lines are told apart in the stored result.
     """
     wide = [f"_{i}" for i in range(len(FIELDS) + 1)]
     reader = spark.read.options(header="false", multiLine="true", escape='"', quote='"')
@@ -28,6 +30,7 @@ def read_quote_files(spark: SparkSession, path: str) -> DataFrame:
     columns = ", ".join(f"{c} string" for c in (*wide, *named))
     lines = reader.schema(columns).csv(path).withColumn("file", F.col("_metadata.file_path"))
     lines = lines.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in wide})
+    lines = stored(lines, "quote_files")
     starts = [F.coalesce((F.col(wide[i]) == FIELDS[0]) & (F.col(wide[i + 1]) == FIELDS[1]), F.lit(False)) for i in (0, 1)]
     newer = lines.where(starts[1]).select("file", F.lit(1).alias("_shift")).distinct()
     body = lines.where(~starts[0] & ~starts[1]).join(broadcast_if_small(newer), "file", "left")

@@ -16,3 +16,9 @@ def test_both_layouts(spark, tmp_path):
     old = (None, "USD", "INR", "a", "1,500.00", dt.datetime(2024, 3, 4, 9, 5), "83.1", None)
     new = ("7", "GBP", "INR", " b\nc ", "500", dt.datetime(2024, 3, 4, 9, 5, 1), 'say "x"', "0.99")
     assert got == sorted([old, old, new, (None, "GBP", "INR", "b", "500", None, None, None)], key=str)
+
+
+def test_files_are_parsed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEAD + "\nUSD,INR,lumen,500,2024-01-01 00:00:00,83.1,0.99\n")
+    lines = read_quote_files(spark, str(tmp_path))
+    assert lines.count() == 1 and not [f for f in lines.inputFiles() if f.endswith(".csv")]
