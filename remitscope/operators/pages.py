@@ -16,6 +16,7 @@ from remitscope.functions.html import page_parts
 from remitscope.functions.text import strip_whitespace
 from remitscope.functions.timestamps import format_local_timestamp
 from remitscope.operators.sizing import broadcast_if_small
+from remitscope.storage import stored
 
 CAPTURE_COLUMNS = (
     "seq", "run_id", "row_no", "company_name", "country_send", "country_receive",
@@ -230,7 +231,8 @@ def labelled_quotes(parsed_lumen: DataFrame, run_firsts: DataFrame) -> tuple[Dat
     paired = paged.select(
         "seq", "run_id", "row_no", "ticket_size", "captured_at", pairs.alias("pairs"), extras.alias("extras")
     )
-    conformed = stamp_labelled(conform_quotes(paired), run_firsts)
+    # Stored, so that each page is read once: a filter on what it gave would work it all out again.
+    conformed = stored(stamp_labelled(conform_quotes(paired), run_firsts).drop("pairs"), "labelled_quotes")
     good = conformed.where(F.size("missing") == 0).select(
         "seq", "run_id", "company_name", "country_send", "country_receive", "ticket_size",
         "timestamp", "fx_rate_3", "service_fee", "extras",
@@ -365,6 +367,14 @@ def routed_quotes(parsed_orbit: DataFrame) -> tuple[DataFrame, DataFrame]:
             & F.col("q.service_fee").isNotNull(),
         }
     )
+    # Stored, so that each page is read once: a filter on what it gave would work it all out again.
+    read = stored(
+        read.select(
+            "seq", "run_id", "row_no", "country_send", "country_receive", "page_ticket", "timestamp", "fx_rate_3", "service_fee",
+            "has_page", "layout", "failed", "corridor_failed", "complete", "error",
+        ),
+        "routed_quotes",
+    )
     good = read.where(~F.col("corridor_failed") & F.col("complete")).select(
         "seq", "run_id", "row_no", F.lit(settings.ROUTED_PROVIDER).alias("company_name"),
         "country_send", "country_receive", F.col("page_ticket").alias("ticket_size"),

@@ -21,6 +21,7 @@ from remitscope.operators.pages import (
     routed_quotes,
     run_first_capture,
 )
+from remitscope.storage import stored
 from remitscope.streaming.runs import RunRecompute, run_stream, stream_table
 
 OUTCOMES = "outcomes"
@@ -35,7 +36,7 @@ def capture_outcomes(parsed: DataFrame) -> DataFrame:
 
     Quote rows have a null ``reason``.  Repeated deliveries of a capture count once.
     """
-    once = parsed.dropDuplicates(["seq"])
+    once = stored(parsed.dropDuplicates(["seq"]), "captures")
     lumen = once.where(F.col("company_name") == settings.LABELLED_PROVIDER)
     orbit = once.where(F.col("company_name") == settings.ROUTED_PROVIDER)
     lq, lr = labelled_quotes(lumen, run_first_capture(lumen))

@@ -16,6 +16,7 @@ import pytest
 
 from remitscope import settings
 from remitscope.functions.html import quote_elements
+from remitscope.operators.pages import labelled_quotes, parse_captures, routed_quotes, run_first_capture
 from remitscope.plans.page_quotes import labelled_page_quotes, routed_page_quotes
 from remitscope.sources.tables import read_table
 from tests.frames import assert_same_rows
@@ -129,3 +130,11 @@ def test_routed_page_quotes(spark, folder):
     # Every orbit capture is either a quote or a reject, never both.
     orbit = caps.where(F.col("company_name") == settings.ROUTED_PROVIDER).count()
     assert got.count() + rejects.count() == orbit
+
+
+def test_pages_are_read_once_for_quotes_and_rejects(spark, small_dir):
+    parsed = parse_captures(spark.read.parquet(f"{small_dir}/page_captures.parquet").limit(20))
+    lumen, orbit = (parsed.where(F.col("company_name") == name) for name in ("lumen", "orbit"))
+    for quotes, rejects in (labelled_quotes(lumen, run_first_capture(lumen)), routed_quotes(orbit)):
+        assert set(quotes.inputFiles()) <= set(rejects.inputFiles())
+        assert not [f for f in quotes.inputFiles() if "page_captures" in f]
