@@ -219,34 +219,46 @@ def stamp_labelled(conformed: DataFrame, run_firsts: DataFrame) -> DataFrame:
     )
 
 
-def labelled_quotes(parsed_lumen: DataFrame, run_firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quotes, rejects) from parsed label/value captures.
+def read_labelled(parsed_lumen: DataFrame) -> DataFrame:
+    """What each label/value capture gives by itself, without the text of its page.
 
-    ``parsed_lumen`` holds :func:`parse_captures` rows of the label/value provider;
-    ``run_firsts`` is :func:`run_first_capture` over all of its captures.
-    Pages without a page or lacking a needed label go to the rejects.
+    ``missing`` is null for captures without a page.
     """
-    paged = parsed_lumen.where("has_page")
     pairs, extras = pair_labels(page_tokens("labelled_text"))
-    paired = paged.select(
-        "seq", "run_id", "row_no", "ticket_size", "captured_at", pairs.alias("pairs"), extras.alias("extras")
+    paired = parsed_lumen.select(
+        "seq", "run_id", "ticket_size", "captured_at", "has_page", "error", pairs.alias("pairs"), extras.alias("extras")
     )
-    # Stored, so that each page is read once: a filter on what it gave would work it all out again.
-    conformed = stored(stamp_labelled(conform_quotes(paired), run_firsts).drop("pairs"), "labelled_quotes")
-    good = conformed.where(F.size("missing") == 0).select(
+    read = conform_quotes(paired).withColumn("missing", F.when(F.col("has_page"), F.col("missing")))
+    return read.drop("pairs")
+
+
+def labelled_outcomes(read: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quotes, rejects) from stamped rows of :func:`read_labelled`."""
+    good = read.where(F.size("missing") == 0).select(
         "seq", "run_id", "company_name", "country_send", "country_receive", "ticket_size",
         "timestamp", "fx_rate_3", "service_fee", "extras",
     )
-    missing_label = conformed.where(F.size("missing") > 0).select(
+    missing_label = read.where(F.size("missing") > 0).select(
         "seq", "run_id", F.lit("missing_label").alias("reason"), F.array_join("missing", "; ").alias("detail")
     )
-    no_page = parsed_lumen.where(~F.col("has_page")).select(
+    no_page = read.where(~F.col("has_page")).select(
         "seq", "run_id", F.lit("no_page").alias("reason"), F.col("error").alias("detail")
     )
     rejects = missing_label.unionByName(no_page).withColumn("company_name", F.lit(settings.LABELLED_PROVIDER))
     return good, rejects
 
 
+def labelled_quotes(parsed_lumen: DataFrame, run_firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quotes, rejects) from parsed label/value captures.
+
+    ``parsed_lumen`` holds :func:`parse_captures` rows of the label/value provider;
+    ``run_firsts`` is :func:`run_first_capture` over all of its captures.
+    Pages without a page or lacking a needed label go to the rejects.
+    """
+    # Stored, so that each page is read once: a filter on what it gave would work it all out again.
+    return labelled_outcomes(stored(stamp_labelled(read_labelled(parsed_lumen), run_firsts), "labelled_quotes"))
+
+
 def first_group(text: Column, pattern: str, group: int = 1) -> Column:
     """Group ``group`` of the first match of ``pattern``; null when absent or empty."""
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
@@ -300,8 +312,13 @@ def capture_failed(layout: Column) -> Column:
     )
 
 
-def with_corridor_failure(parsed_orbit: DataFrame) -> DataFrame:
-    """Adds ``layout``, ``failed`` and ``corridor_failed`` (any failed capture in the run's corridor).
+def with_failure(parsed_orbit: DataFrame) -> DataFrame:
+    """Adds ``layout`` and ``failed`` (see :func:`capture_failed`)."""
+    return parsed_orbit.withColumn("layout", route_layout("final_url")).withColumn("failed", capture_failed(F.col("layout")))
+
+
+def spread_failure(staged: DataFrame) -> DataFrame:
+    """Adds ``corridor_failed``: any capture ``failed`` in the run's corridor.
 
     The per-corridor flag is a grouped ``max`` (combined map-side, so one row
     per corridor leaves each task) joined back on (run, corridor row), rather
@@ -309,8 +326,6 @@ def with_corridor_failure(parsed_orbit: DataFrame) -> DataFrame:
     never funnelled whole into one task, and adaptive execution can split its
     side of the join.
     """
-    layout = route_layout("final_url")
-    staged = parsed_orbit.withColumn("layout", layout).withColumn("failed", capture_failed(F.col("layout")))
     flags = staged.groupBy(
         F.col("run_id").alias("_run"), F.col("row_no").alias("_row")
     ).agg(F.max("failed").alias("corridor_failed"))
@@ -318,6 +333,12 @@ def with_corridor_failure(parsed_orbit: DataFrame) -> DataFrame:
     same = F.col("run_id").eqNullSafe(F.col("_run")) & F.col("row_no").eqNullSafe(F.col("_row"))
     return staged.join(flags, same, "left").drop("_run", "_row")
 
+
+def with_corridor_failure(parsed_orbit: DataFrame) -> DataFrame:
+    """Adds ``layout``, ``failed`` and ``corridor_failed`` to parsed routed captures."""
+    return spread_failure(with_failure(parsed_orbit))
+
+
 def drop_failed_corridors(staged: DataFrame) -> DataFrame:
     """Captures of corridors in which no capture failed."""
     return staged.where(~F.col("corridor_failed"))
@@ -348,33 +369,20 @@ def stamp_metadata(parsed: DataFrame) -> DataFrame:
     return stamped.select(columns).unionByName(routed.select("seq", "company_name", "timestamp", "q.*").select(columns))
 
 
-def routed_quotes(parsed_orbit: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quotes, rejects) from parsed routed-provider captures.
-
-    Summary and form pages are read by their layout; a corridor with any failed
-    capture yields nothing, and rows missing a ticket, rate or fee are dropped
-    ('Error' counts as present).
-    """
-    staged = with_corridor_failure(parsed_orbit)
-    read = staged.withColumn("q", routed_values(F.col("layout"))).withColumns(
-        {
-            "page_ticket": F.col("q.ticket_size"),
-            "fx_rate_3": F.col("q.fx_rate_3"),
-            "service_fee": F.col("q.service_fee"),
-            "timestamp": format_local_timestamp("captured_at"),
-            "complete": F.col("q.ticket_size").isNotNull()
-            & F.col("q.fx_rate_3").isNotNull()
-            & F.col("q.service_fee").isNotNull(),
-        }
-    )
-    # Stored, so that each page is read once: a filter on what it gave would work it all out again.
-    read = stored(
-        read.select(
-            "seq", "run_id", "row_no", "country_send", "country_receive", "page_ticket", "timestamp", "fx_rate_3", "service_fee",
-            "has_page", "layout", "failed", "corridor_failed", "complete", "error",
-        ),
-        "routed_quotes",
+def read_routed(parsed_orbit: DataFrame) -> DataFrame:
+    """What each routed capture gives by itself, without the text of its page."""
+    read = with_failure(parsed_orbit).withColumn("q", routed_values(F.col("layout")))
+    complete = F.col("q.ticket_size").isNotNull() & F.col("q.fx_rate_3").isNotNull() & F.col("q.service_fee").isNotNull()
+    return read.select(
+        "seq", "run_id", "row_no", "country_send", "country_receive", F.col("q.ticket_size").alias("page_ticket"),
+        format_local_timestamp("captured_at").alias("timestamp"), "q.fx_rate_3", "q.service_fee",
+        "has_page", "layout", "failed", complete.alias("complete"), "error",
     )
+
+
+def routed_outcomes(read: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quotes, rejects) from the rows of :func:`read_routed`."""
+    read = spread_failure(read)
     good = read.where(~F.col("corridor_failed") & F.col("complete")).select(
         "seq", "run_id", "row_no", F.lit(settings.ROUTED_PROVIDER).alias("company_name"),
         "country_send", "country_receive", F.col("page_ticket").alias("ticket_size"),
@@ -394,6 +402,17 @@ def routed_quotes(parsed_orbit: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
+def routed_quotes(parsed_orbit: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quotes, rejects) from parsed routed-provider captures.
+
+    Summary and form pages are read by their layout; a corridor with any failed
+    capture yields nothing, and rows missing a ticket, rate or fee are dropped
+    ('Error' counts as present).
+    """
+    # Stored, so that each page is read once: a filter on what it gave would work it all out again.
+    return routed_outcomes(stored(read_routed(parsed_orbit), "routed_quotes"))
+
+
 def page_fields(parsed_orbit: DataFrame) -> DataFrame:
     """Raw form elements of form-layout pages (null when absent, '' when empty)."""
     url = F.col("final_url")

@@ -1,6 +1,6 @@
 """Stored pages read as a stream, kept current as one raw quote table plus rejects.
 
-Pages are parsed once, as they arrive; only the parsed parts are landed.  Each
+Pages are read once, as they arrive; only the few values that each gives are landed.  Each
 run touched by a batch is then rebuilt from all its landed captures, so a
 failed capture that arrives after its corridor's good pages still removes that
 corridor's quotes, and the lumen run time is the earliest capture seen so far.
@@ -8,6 +8,8 @@ corridor's quotes, and the lumen run time is the earliest capture seen so far.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,11 +17,14 @@ from pyspark.sql import types as T
 from remitscope import schemas, settings
 from remitscope.operators.pages import (
     RAW_QUOTE_OUTPUT,
-    labelled_quotes,
+    labelled_outcomes,
     parse_captures,
-    spread_pages,
-    routed_quotes,
+    read_labelled,
+    read_routed,
+    routed_outcomes,
     run_first_capture,
+    spread_pages,
+    stamp_labelled,
 )
 from remitscope.storage import stored
 from remitscope.streaming.runs import RunRecompute, run_stream, stream_table
@@ -31,16 +36,27 @@ OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def capture_outcomes(parsed: DataFrame) -> DataFrame:
-    """One row per capture of a known provider: its raw quote, or why it gave none.
+def read_pages(captures: DataFrame) -> DataFrame:
+    """One row per capture of a known provider, with the values it gives by itself."""
+
+    def read(provider: str, values: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        own = captures.where(F.col("company_name") == F.lit(provider))
+        return values(parse_captures(spread_pages(own))).withColumn("company_name", F.lit(provider))
+
+    labelled = read(settings.LABELLED_PROVIDER, read_labelled).drop("extras")
+    return labelled.unionByName(read(settings.ROUTED_PROVIDER, read_routed), allowMissingColumns=True)
+
+
+def capture_outcomes(read: DataFrame) -> DataFrame:
+    """One row per row of :func:`read_pages`: the capture's raw quote, or why it gave none.
 
     Quote rows have a null ``reason``.  Repeated deliveries of a capture count once.
     """
-    once = stored(parsed.dropDuplicates(["seq"]), "captures")
+    once = stored(read.dropDuplicates(["seq"]), "captures")
     lumen = once.where(F.col("company_name") == settings.LABELLED_PROVIDER)
     orbit = once.where(F.col("company_name") == settings.ROUTED_PROVIDER)
-    lq, lr = labelled_quotes(lumen, run_first_capture(lumen))
-    rq, rr = routed_quotes(orbit)
+    lq, lr = labelled_outcomes(stamp_labelled(lumen.withColumn("extras", F.lit(None)), run_first_capture(lumen)))
+    rq, rr = routed_outcomes(orbit)
     no_reason = {"reason": F.lit(None).cast("string"), "detail": F.lit(None).cast("string")}
     quotes = (
         lq.withColumn("row_no", F.lit(None).cast("bigint")).withColumns(no_reason).select(*OUTCOME_COLUMNS)
@@ -55,9 +71,9 @@ def capture_outcomes(parsed: DataFrame) -> DataFrame:
 def capture_ingest_handler(state_dir: str) -> RunRecompute:
     return RunRecompute(
         state_dir=state_dir,
-        prepare=lambda batch: parse_captures(spread_pages(batch)),
+        prepare=read_pages,
         recompute=lambda landed: {OUTCOMES: capture_outcomes(landed)},
-        partition_by={OUTCOMES: ["run_id", "company_name"]},
+        partition_by={OUTCOMES: ["run_id"]},
     )
 
 

@@ -79,6 +79,17 @@ def test_failed_capture_arriving_late_removes_its_corridor(spark, small_dir, tmp
     assert rejects.where(F.col("seq") == 10**12).first()["reason"] == "no_page"
 
 
+def test_pages_are_read_only_as_they_arrive(spark, small_dir, tmp_path):
+    """Later batches find the values of earlier pages, not text to be read again."""
+    table = read_table(spark, small_dir, "page_captures")
+    handler = captures.capture_ingest_handler(str(tmp_path / "state"))
+    handler(table, 0)
+    landed = spark.read.parquet(handler.landed_path())
+    assert landed.count() == table.count()
+    assert {"fx_rate_3", "service_fee"} <= set(landed.columns)
+    assert not [c for c in landed.columns if c.endswith("_text")]
+
+
 def test_report_refresh_equals_batch_report(spark, small_dir, tmp_path):
     from remitscope.operators.corridors import corridor_grid
     from remitscope.operators.report import report_cells
