@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitscope.llm.tables import on_workers, stored
+from remitscope.llm.text_chunks import portions
 from remitscope.llm.word_cache import WordEncoder
 
 _SHARES = 1 << 20
@@ -76,7 +77,7 @@ def _encoded(tokenizer: str, end_id: int):
         encoder = WordEncoder.of(tokenizer)
         end = np.array([end_id], encoder.kind).tobytes()
         part, sent = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, 2)):
             queues = batch.column(1).to_pylist()
             ids = [x + end for x in encoder.encode(batch.column(2))]
             sizes = [len(x) // encoder.kind.itemsize for x in ids]

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitscope.llm.tables import on_workers, unit_hash, without_ids
+from remitscope.llm.text_chunks import portions
 
 #: Labelled documents that a model is fitted on, at most.
 SAMPLE = 20_000
@@ -180,7 +181,7 @@ def _each_text(columns: int, schema: str, work):
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, 0)):
             x = np.array([text_features(t) for t in batch.column(0).to_pylist()]).reshape(-1, len(FEATURES))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:columns], *work(x)], names)
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from remitscope.llm.graph import components, local_roots
 from remitscope.llm.tables import on_workers, stored, without_ids
+from remitscope.llm.text_chunks import portions
 
 SEED = 42
 #: Homes at one anchor that one task compares with copies of the same anchor.
@@ -84,7 +85,7 @@ def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id and ``fp``, the fingerprint as a signed long; texts without words have 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, 1)):
             values = fingerprints(batch.column(1).to_pylist(), shingle).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "fp"])
 

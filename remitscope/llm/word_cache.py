@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words kept by a Python worker from one batch to the next; about 150 MB.
-WORDS = 1_000_000
+#: Words kept by a Python worker from one batch to the next; about 60 MB.
+WORDS = 400_000
 
 # byte-level vocabularies write visible Latin-1 bytes as themselves and the others from U+0100 on
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}

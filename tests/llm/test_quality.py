@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import zlib
 
-from remitscope.llm.quality import drop_low_quality, quality_scores
+import pyarrow as pa
+
+from remitscope.llm.quality import _each_text, drop_low_quality, quality_scores
 
 SCHEMA = "doc_id long, text string, score string, quality string"
 
@@ -35,3 +37,10 @@ def test_odd_rows_and_missing_labels(spark):
         assert len({r.score for r in got if r.doc_id in (1, 2, 3)}) == 1
     none = spark.createDataFrame([], SCHEMA)
     assert quality_scores(none, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
+def test_long_texts_are_read_in_portions():
+    """A worker holds a few long texts at a time, however many come in one batch."""
+    batch = pa.record_batch([pa.array(["a" * 5_000_000] * 3), pa.array([1, 2, 3])], ["text", "doc_id"])
+    read = _each_text(2, "doc_id long, score double", lambda x: [pa.array(x[:, 0])])
+    assert [part.column(0).to_pylist() for part in read(iter([batch]))] == [[1], [2], [3]]
